@@ -23,10 +23,13 @@ def _top_one(df: DataFrame, spec: ChangeSpec, descending: bool) -> DataFrame:
     cols = df.columns
     ts = F.col(f"`{spec.change_ts}`")
     seq = F.col("__seq_num")
+    arrival, load = F.col(f"`{spec.arrival}`"), F.col(f"`{spec.load_ts}`")
     if descending:
-        order = [ts.desc_nulls_last(), seq.desc_nulls_last(), F.col("__tie").desc()]
+        order = [ts.desc_nulls_last(), seq.desc_nulls_last(),
+                 arrival.desc_nulls_last(), load.desc_nulls_last(), F.col("__tie").desc()]
     else:
-        order = [ts.asc_nulls_first(), seq.asc_nulls_first(), F.col("__tie").asc()]
+        order = [ts.asc_nulls_first(), seq.asc_nulls_first(),
+                 arrival.asc_nulls_first(), load.asc_nulls_first(), F.col("__tie").asc()]
     w = Window.partitionBy(*[F.col(f"`{k}`") for k in spec.keys]).orderBy(*order)
     return (
         df.withColumn("__seq_num", seq_number(spec))
@@ -40,7 +43,8 @@ def _top_one(df: DataFrame, spec: ChangeSpec, descending: bool) -> DataFrame:
 def latest_change_per_key(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
     """The newest ``I``/``U``/``D`` row per key: change time, then sequence,
     both descending with NULLs last. The raw change time is used, not the
-    load-time fallback. Ties on both are broken by a hash of the row."""
+    load-time fallback. Ties on both go to the copy that arrived (then loaded)
+    last, and finally to a hash of the row, so results are deterministic."""
     applied = changes.where(F.col(spec.oper).isin(list(spec.apply_ops)))
     return _top_one(applied, spec, descending=True)
 

@@ -22,7 +22,9 @@ from tidemark.operators.increment import ts_literal
 from tidemark.operators.schema import conform_changes
 from tidemark.spec import ChangeSpec
 
-ZERO_SEQ = F.lit(0).cast("decimal(38,0)")
+
+def _zero_seq() -> Column:
+    return F.lit(0).cast("decimal(38,0)")
 
 
 def _newer(spec: ChangeSpec) -> Column:
@@ -31,7 +33,7 @@ def _newer(spec: ChangeSpec) -> Column:
     if spec.tie_break_on_seq:
         newer = newer | (
             (F.col("t.__t_eff") == F.col("l.__l_eff"))
-            & (F.coalesce(F.col("l.__l_seq"), ZERO_SEQ) > F.coalesce(F.col("t.__t_seq"), ZERO_SEQ))
+            & (F.coalesce(F.col("l.__l_seq"), _zero_seq()) > F.coalesce(F.col("t.__t_seq"), _zero_seq()))
         )
     return F.coalesce(newer, F.lit(False))
 
