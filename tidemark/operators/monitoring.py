@@ -75,7 +75,7 @@ def column_change_counts(log: DataFrame, columns: DataFrame, spec: ChangeSpec) -
     valid mask mark it as changed. Masks are decoded into ordinals, exploded and
     counted with map-side partial aggregation; columns never marked get 0."""
     marked = log.where((F.col(spec.oper) == spec.update_op) & is_valid_mask(spec.mask)) \
-        .select(F.explode(decode_mask(spec.mask)).cast("bigint").alias("ordinal")) \
-        .groupBy("ordinal").agg(F.count(F.lit(1)).alias("updates"))
+        .select(F.explode(decode_mask(spec.mask)).alias("__o")) \
+        .groupBy(F.col("__o").cast("bigint").alias("ordinal")).agg(F.count(F.lit(1)).alias("updates"))
     return columns.select("col_name", "ordinal").join(marked, "ordinal", "left").select(
         "col_name", "ordinal", F.coalesce(F.col("updates"), F.lit(0)).cast("bigint").alias("updates"))

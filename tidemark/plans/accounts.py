@@ -23,7 +23,9 @@ from tidemark.plans.catalog import ACCOUNT, DEFAULT_RUN_TS, Lake
 from tidemark.plans.job import RunStopped, bootstrap_table, run_refresh
 from tidemark.plans.keys import key_metadata_for_keys, key_metadata_from_params
 from tidemark.plans.refresh import RefreshPlan
-from tidemark.sources.versioned import VersionedTable, new_work_dir
+from tidemark.plans.replay import replay_until
+from tidemark.sources.versioned import VersionedTable, compact_table, new_work_dir
+from tidemark.streaming.refresh_stream import StreamingRefresh
 from tidemark.spec import ChangeSpec, KeyLayout
 
 # Files a published account table may consist of before it is compacted.
@@ -255,3 +257,55 @@ def refresh_run_summary(spark: SparkSession, root: str) -> DataFrame:
         (F.col("after_insert_rows") - after_update_rows).alias("inserted_rows"),
         "result_rows", "tombstone_rows",
     )
+
+
+def compact_accounts_ods(spark: SparkSession, root: str, n_files: int = 8) -> DataFrame:
+    """Rewrite the account table into at most ``n_files`` files, rows unchanged.
+
+    The copy goes to a new version folder; the old version stays readable
+    until the copy is committed.
+    """
+    table = _adopted_account_table(spark, root, "acct_ods_compact")
+    commit = compact_table(table, n_files, only_if_needed=False)
+    return table.read(commit)
+
+
+# First scheduled run of the account table and the last day the replay covers.
+REPLAY_FIRST_RUN = dt.datetime(2026, 1, 2, 2, 0, 0)
+REPLAY_LAST_DAY = dt.date(2026, 7, 21)
+
+
+def daily_refresh_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the account table as its daily runs would have, from an empty
+    start over the whole log, and publish the final state."""
+    lake = Lake(spark, root)
+    spec = ACCOUNT.spec()
+    log = lake.log(ACCOUNT)
+    meta = key_metadata_for_keys(lake, ACCOUNT, spec.keys, log.columns)
+    state = replay_until(log, spec, meta, REPLAY_FIRST_RUN, REPLAY_LAST_DAY)
+    table = VersionedTable(spark, new_work_dir(spark, "acct_ods_replay"))
+    return table.read(table.publish(state, note="replay"))
+
+
+def stream_refresh_accounts(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
+    """Run the account refresh as a stream over the change log until it has
+    consumed everything available, and return the published table.
+
+    The stream's checkpoint, the staged batches and the table versions live
+    under one fresh folder of the shared work root.
+    """
+    lake = Lake(spark, root)
+    spec = ACCOUNT.spec()
+    log_path = lake.path(ACCOUNT.log)
+    schema = lake.log(ACCOUNT).schema
+    meta = key_metadata_for_keys(lake, ACCOUNT, spec.keys, schema.fieldNames())
+    work = new_work_dir(spark, "acct_ods_stream")
+    table = VersionedTable(spark, f"{work}/table")
+    table.adopt(lake.path(ACCOUNT.target))
+    refresher = StreamingRefresh(spark, table, spec, meta, f"{work}/state")
+    # The file source watches a folder; the glob keeps it to the log's files.
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+              .option("pathGlobFilter", log_path.rsplit("/", 1)[1]).parquet(lake.root))
+    query = refresher.start(stream, f"{work}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return table.read()

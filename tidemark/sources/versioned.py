@@ -133,14 +133,15 @@ class VersionedTable:
         return 0 if df is None else len(df.inputFiles())
 
 
-def compact_table(table: VersionedTable, n_files: int = 8) -> Commit | None:
+def compact_table(table: VersionedTable, n_files: int = 8, only_if_needed: bool = True) -> Commit | None:
     """Rewrite the current version into at most ``n_files`` files as a new
     version; rows, column order and types are unchanged. The old version
-    stays readable until the copy is committed."""
+    stays readable until the copy is committed. With ``only_if_needed`` a
+    version already in ``n_files`` files or fewer is left as it is."""
     current = table.latest_commit()
     if current is None:
         return None
     df = table.read(current)
-    if len(df.inputFiles()) <= n_files:
+    if only_if_needed and len(df.inputFiles()) <= n_files:
         return current
     return table.publish(df, run_ts=current.run_ts, n_files=n_files, note="compaction")
