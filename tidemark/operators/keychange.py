@@ -66,17 +66,24 @@ def detect_key_changes(increment: DataFrame, key_bits: Iterable[int], spec: Chan
     )
 
 
-def pair_before_images(increment: DataFrame, key_changes: DataFrame, spec: ChangeSpec) -> DataFrame:
+def pair_before_images(increment: DataFrame, key_changes: DataFrame, spec: ChangeSpec,
+                       scope: tuple[str, ...] = ()) -> DataFrame:
     """The before image of every key change: ``B`` rows sharing a non-NULL sequence.
 
     A left semi-join keeps each ``B`` row once however many key-change rows
     share its sequence. Sequences are per change, so the join has no hot keys.
+    ``scope`` names extra columns both halves must share (a run, a batch).
     """
     before = increment.where(
         (F.col(spec.oper) == spec.before_op) & F.col(spec.seq).isNotNull()
     )
-    seqs = key_changes.select(F.col(spec.seq).alias("__pair_seq")).where(F.col("__pair_seq").isNotNull())
-    return before.join(seqs, F.col(spec.seq) == F.col("__pair_seq"), "left_semi")
+    seqs = key_changes.select(F.col(spec.seq).alias("__pair_seq"),
+                              *[F.col(c).alias(f"__pair_{c}") for c in scope]) \
+        .where(F.col("__pair_seq").isNotNull())
+    cond = F.col(spec.seq) == F.col("__pair_seq")
+    for c in scope:
+        cond = cond & (F.col(c) == F.col(f"__pair_{c}"))
+    return before.join(seqs, cond, "left_semi")
 
 
 def _before_frontier(before: DataFrame, spec: ChangeSpec) -> DataFrame:
