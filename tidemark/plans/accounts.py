@@ -47,7 +47,7 @@ def account_plan(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_R
 
 def _adopted_account_table(spark: SparkSession, root: str, label: str) -> VersionedTable:
     table = VersionedTable(spark, new_work_dir(spark, label))
-    table.adopt(Lake(spark, root).path(ACCOUNT.target))
+    table.adopt(Lake(spark, root).path(ACCOUNT.target), new=True)
     return table
 
 
@@ -68,7 +68,8 @@ def refresh_accounts(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAU
     log = lake.log(ACCOUNT)
     meta = key_metadata_for_keys(lake, ACCOUNT, spec.keys, log.columns)
     kwargs = {} if stop is None else {"stop": stop}
-    return run_refresh(table, log, spec, run_ts, meta, max_files=max_files, **kwargs).state
+    current = table.latest_commit(cached=True)
+    return run_refresh(table, log, spec, run_ts, meta, max_files=max_files, current=current, **kwargs).state
 
 
 def refresh_accounts_ods(spark: SparkSession, root: str) -> DataFrame:
@@ -301,7 +302,7 @@ def stream_refresh_accounts(spark: SparkSession, root: str, files_per_batch: int
     meta = key_metadata_for_keys(lake, ACCOUNT, spec.keys, schema.fieldNames())
     work = new_work_dir(spark, "acct_ods_stream")
     table = VersionedTable(spark, f"{work}/table")
-    table.adopt(lake.path(ACCOUNT.target))
+    table.adopt(lake.path(ACCOUNT.target), new=True)
     refresher = StreamingRefresh(spark, table, spec, meta, f"{work}/state")
     # The file source watches a folder; the glob keeps it to the log's files.
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)

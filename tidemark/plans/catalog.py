@@ -45,6 +45,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._logs: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -53,7 +54,10 @@ class Lake:
         return f"{self.root}/{name}.parquet"
 
     def log(self, src: SourceTable) -> DataFrame:
-        return read_change_log(self.spark, self.path(src.log))
+        """The source's change log; its merged file schema is resolved once per lake handle."""
+        if src.log not in self._logs:
+            self._logs[src.log] = read_change_log(self.spark, self.path(src.log))
+        return self._logs[src.log]
 
     def target(self, src: SourceTable) -> DataFrame:
         return self.table(src.target)

@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,16 +84,40 @@ def _ts_array(values: list[dt.datetime | None]) -> Column:
 
 def _tag_runs(log: DataFrame, spec: ChangeSpec, watermarks: list[dt.datetime | None],
               run_times: list[dt.datetime]) -> DataFrame:
-    """Each row once per run that reads it: ``watermark <= arrival < run time``."""
-    lows, highs = _ts_array(watermarks), _ts_array(run_times)
+    """Each row once per run that reads it: ``watermark <= arrival < run time``.
+
+    Runs with a watermark are matched by an equi-join on the arrival day with
+    a table listing, per run, the days its read window touches, then the exact
+    bounds are checked. That table comes from the run schedule alone (runs
+    times days per window), so broadcasting it is safe at any data size. A
+    run without a watermark (the first load, or a run after the table became
+    empty) reads everything before it.
+    """
+    spark = log.sparkSession
     arrival = F.col(f"`{spec.arrival}`")
-    runs = F.filter(
-        F.sequence(F.lit(0), F.lit(len(run_times) - 1)),
-        lambda i: (F.element_at(lows, i + 1).isNull() | (F.element_at(lows, i + 1) <= arrival))
-        & (arrival < F.element_at(highs, i + 1)),
-    )
-    last = F.lit(run_times[-1]).cast("timestamp_ntz")
-    return log.where(arrival < last).withColumn(RUN, F.explode(runs))
+    windows = []
+    for i, (lo, hi) in enumerate(zip(watermarks, run_times)):
+        if lo is None:
+            continue
+        day = lo.date()
+        while day <= hi.date():
+            windows.append((i, day, lo, hi))
+            day += dt.timedelta(days=1)
+    parts = []
+    if windows:
+        sched = spark.createDataFrame(
+            windows, f"{RUN} int, __day date, __lo timestamp_ntz, __hi timestamp_ntz")
+        bounded = log.join(F.broadcast(sched), F.to_date(arrival) == F.col("__day")) \
+            .where((arrival >= F.col("__lo")) & (arrival < F.col("__hi"))) \
+            .drop("__day", "__lo", "__hi")
+        parts.append(bounded)
+    for i, (lo, hi) in enumerate(zip(watermarks, run_times)):
+        if lo is None:
+            parts.append(log.where(arrival < F.lit(hi).cast("timestamp_ntz")).withColumn(RUN, F.lit(i)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def _fold_sql(spec: ChangeSpec, n_runs: int) -> str:
@@ -133,7 +158,8 @@ def _replay_once(log: DataFrame, spec: ChangeSpec, key_bits: list[int],
                  watermarks: list[dt.datetime | None], run_times: list[dt.datetime]):
     n_runs = len(run_times)
     keys = list(spec.keys)
-    tagged = _tag_runs(log, spec, watermarks, run_times)
+    # Every stage below reads the tagged log; keep it rather than rescanning.
+    tagged = _tag_runs(log, spec, watermarks, run_times).persist(StorageLevel.MEMORY_AND_DISK)
     run_spec = spec.with_options(keys=(RUN, *keys))
     kc = detect_key_changes(tagged, key_bits, run_spec)
     before = pair_before_images(tagged, kc, run_spec, scope=(RUN,))
@@ -169,6 +195,7 @@ def _replay_once(log: DataFrame, spec: ChangeSpec, key_bits: list[int],
     versions = folded.select(F.explode("__f.vers").alias("v")).select("v.m", "v.e") \
         .unionByName(null_keyed.select(F.col(RUN).cast("int").alias("m"), F.lit(n_runs).alias("e"))) \
         .distinct().collect()
+    tagged.unpersist()
     seen: list[dt.datetime | None] = [None]
     for i in range(n_runs - 1):
         alive = [m for m, e in ((r["m"], r["e"]) for r in versions) if m <= i < e]

@@ -63,13 +63,22 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        # The newest commit this handle has read or made; a run that owns the
+        # table reuses it instead of re-reading the commit records.
+        self._known: Commit | None = None
 
     @property
     def _commits_path(self) -> str:
         return f"{self.root}/commits"
 
-    def latest_commit(self) -> Commit | None:
-        """The newest committed version, or None when the table does not exist."""
+    def latest_commit(self, cached: bool = False) -> Commit | None:
+        """The newest committed version, or None when the table does not exist.
+
+        With ``cached`` the last commit this handle read or made is returned
+        without reading the commit records again.
+        """
+        if cached and self._known is not None:
+            return self._known
         try:
             commits = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self._commits_path}/*/*.json")
             row = commits.agg(
@@ -81,7 +90,8 @@ class VersionedTable:
         if row is None or row["c"] is None:
             return None
         c = row["c"]
-        return Commit(int(c["version"]), c["data_path"], c["fmt"], c["run_ts"], c["note"])
+        self._known = Commit(int(c["version"]), c["data_path"], c["fmt"], c["run_ts"], c["note"])
+        return self._known
 
     def exists(self) -> bool:
         return self.latest_commit() is not None
@@ -100,17 +110,26 @@ class VersionedTable:
         )
         record.coalesce(1).write.mode("errorifexists").json(
             f"{self._commits_path}/v{version:06d}-{attempt}")
-        return Commit(version, data_path, fmt, run_ts, note)
+        self._known = Commit(version, data_path, fmt, run_ts, note)
+        return self._known
+
+    def adopt(self, path: str, fmt: str = "parquet", note: str = "adopted", new: bool = False) -> Commit:
+        """Make an existing table the current version without copying it.
 
-    def adopt(self, path: str, fmt: str = "parquet", note: str = "adopted") -> Commit:
-        """Make an existing table the first version without copying it."""
-        latest = self.latest_commit()
+        ``new`` says the handle's folder was just created for this table, so
+        there are no commit records to read.
+        """
+        latest = None if new else self.latest_commit()
         version = 0 if latest is None else latest.version + 1
         return self._commit(version, uuid.uuid4().hex[:12], path, fmt, None, note)
 
-    def write_version(self, df: DataFrame, n_files: int | None = None) -> tuple[int, str, str]:
-        """Write a state to a fresh folder; nothing is visible until committed."""
-        latest = self.latest_commit()
+    def write_version(self, df: DataFrame, n_files: int | None = None,
+                      after: Commit | None = None) -> tuple[int, str, str]:
+        """Write a state to a fresh folder; nothing is visible until committed.
+
+        ``after`` is the version the state was computed from, when known.
+        """
+        latest = after if after is not None else self.latest_commit()
         version = 1 if latest is None else latest.version + 1
         attempt = uuid.uuid4().hex[:12]
         data_path = f"{self.root}/versions/v{version:06d}-{attempt}"
@@ -123,9 +142,9 @@ class VersionedTable:
         return self._commit(version, attempt, data_path, self.fmt, run_ts, note)
 
     def publish(self, df: DataFrame, run_ts: dt.datetime | None = None, n_files: int | None = None,
-                note: str | None = None) -> Commit:
+                note: str | None = None, after: Commit | None = None) -> Commit:
         """Write ``df`` as the next version and make it current in one step."""
-        version, attempt, data_path = self.write_version(df, n_files)
+        version, attempt, data_path = self.write_version(df, n_files, after)
         return self.commit_version(version, attempt, data_path, run_ts, note)
 
     def file_count(self, commit: Commit | None = None) -> int:
@@ -133,15 +152,16 @@ class VersionedTable:
         return 0 if df is None else len(df.inputFiles())
 
 
-def compact_table(table: VersionedTable, n_files: int = 8, only_if_needed: bool = True) -> Commit | None:
+def compact_table(table: VersionedTable, n_files: int = 8, only_if_needed: bool = True,
+                  current: Commit | None = None) -> Commit | None:
     """Rewrite the current version into at most ``n_files`` files as a new
     version; rows, column order and types are unchanged. The old version
     stays readable until the copy is committed. With ``only_if_needed`` a
     version already in ``n_files`` files or fewer is left as it is."""
-    current = table.latest_commit()
+    current = current or table.latest_commit()
     if current is None:
         return None
     df = table.read(current)
     if only_if_needed and len(df.inputFiles()) <= n_files:
         return current
-    return table.publish(df, run_ts=current.run_ts, n_files=n_files, note="compaction")
+    return table.publish(df, run_ts=current.run_ts, n_files=n_files, note="compaction", after=current)
