@@ -116,9 +116,11 @@ def unapplied_changes(log: DataFrame, target: DataFrame, watermark, spec: Change
     per change.
     """
     keys = [F.col(f"`{k}`") for k in spec.keys]
-    cand = log.where(F.col(spec.oper).isin(list(spec.apply_ops)))
-    if watermark is not None:
-        cand = cand.where(F.col(spec.arrival) < F.lit(watermark).cast("timestamp_ntz"))
+    if watermark is None:
+        # Nothing arrived before a watermark the target does not have.
+        return log.limit(0)
+    cand = log.where(F.col(spec.oper).isin(list(spec.apply_ops))) \
+        .where(F.col(spec.arrival) < F.lit(watermark).cast("timestamp_ntz"))
     newest = target.groupBy(*keys).agg(F.max(effective_time(spec)).alias("__t_eff")).alias("t")
     b_seq = log.where(F.col(spec.oper) == spec.before_op) \
         .groupBy(*keys).agg(F.max(seq_number(spec)).alias("__b_seq")).alias("b")

@@ -67,6 +67,6 @@ def profile_increment(increment: DataFrame, key_bits: Iterable[int], spec: Chang
     is_key_change = (oper == spec.update_op) & any_bit_set(spec.mask, key_bits)
     return increment.agg(
         F.count(F.lit(1)).alias("increment_rows"),
-        F.count_if(~oper.eqNullSafe(F.lit(spec.delete_op))).alias("non_delete_rows"),
+        F.count_if(oper != spec.delete_op).alias("non_delete_rows"),
         F.count_if(is_key_change).alias("key_change_rows"),
     )

@@ -43,9 +43,7 @@ def batch_relative_key_bits(key_ordinals: Iterable[int], max_ordinal: int | None
 def mask_width(increment: DataFrame, spec: ChangeSpec) -> DataFrame:
     """One row: ``max_mask``, the greatest valid non-delete mask in binary string
     order, and ``width``, the bit length of its value (1 for zero)."""
-    valid = increment.where(
-        ~F.col(spec.oper).eqNullSafe(F.lit(spec.delete_op)) & is_valid_mask(spec.mask)
-    )
+    valid = increment.where((F.col(spec.oper) != spec.delete_op) & is_valid_mask(spec.mask))
     top = valid.agg(F.max(F.col(spec.mask)).alias("max_mask"))
     return top.select("max_mask", mask_bit_width(F.col("max_mask")).alias("width"))
 

@@ -134,7 +134,8 @@ def batch_relative_bits(key_positions: DataFrame, widths: DataFrame) -> DataFram
     """Key bits relative to the widest mask: ``m = min(M, N)``; ordinal ``i < m``
     gives bit ``(i - 1) + (N - m)``. No width, no bits."""
     j = key_positions.join(widths.select("table_id", "width"), "table_id", "left")
-    m = F.least(F.col("max_ordinal"), F.col("width").cast("bigint"))
+    # least() skips NULLs, so a missing width must give a missing m explicitly.
+    m = F.when(F.col("width").isNotNull(), F.least(F.col("max_ordinal"), F.col("width").cast("bigint")))
     j = j.withColumn("m", m)
     bits = F.transform(
         F.filter("key_ordinals", lambda i: i < F.col("m")),

@@ -29,7 +29,7 @@ def _seq(a: str) -> str:
     return f"TRY_CAST({a}.header__change_seq AS DECIMAL(38,0))"
 
 
-METADATA_CTES = f"""
+_METADATA_TEMPLATE = f"""
 latest_dfm AS (
   SELECT lp.table_id,
          CASE WHEN chg.f IS NOT NULL THEN 'change' WHEN lp.full_dfm IS NOT NULL THEN 'full' END AS kind,
@@ -67,9 +67,7 @@ param_keys AS (
   SELECT table_id, list_filter(list_transform(string_split(keys, ','), lambda x: lower(trim(x))), lambda x: x <> '') AS key_list
   FROM refresh_params
 ),
-log_cols AS (
-  SELECT '{ACCOUNT_TABLE_ID}' AS table_id, lower(column_name) AS col_name
-  FROM information_schema.columns WHERE table_name = 'acct_changes'
+log_cols AS ({{LOG_COLS}}
 ),
 aligned AS (
   SELECT c.table_id, c.col_name, c.ordinal,
@@ -81,6 +79,20 @@ key_bits AS (
   SELECT ordinal - 1 AS bit FROM aligned WHERE table_id = '{ACCOUNT_TABLE_ID}' AND is_key
 )"""
 
+PARTY_TABLE_ID = "crm.crmdb.crm_owner.party"
+
+
+def metadata_ctes(logs: dict[str, str]) -> str:
+    """Metadata CTEs with the columns of the given change logs (table id -> view)."""
+    union = "\n  UNION ALL\n".join(
+        f"  SELECT '{tid}' AS table_id, lower(column_name) AS col_name "
+        f"FROM information_schema.columns WHERE table_name = '{view}'"
+        for tid, view in logs.items())
+    return _METADATA_TEMPLATE.replace("{LOG_COLS}", "\n" + union)
+
+
+METADATA_CTES = metadata_ctes({ACCOUNT_TABLE_ID: "acct_changes"})
+
 INCREMENT_CTES = f"""
 wm AS (SELECT max(data_entrada_silver_utc) AS w FROM acct_ods),
 inc AS (
@@ -211,6 +223,6 @@ WHERE NOT EXISTS (SELECT 1 FROM acct_ods t WHERE t.branch_id = l.branch_id AND t
 INCREMENT_PROFILE_SQL = f"""
 WITH {METADATA_CTES}, {INCREMENT_CTES}, {_repair_ctes('inc')}
 SELECT (SELECT count(*) FROM inc) AS increment_rows,
-       (SELECT count(*) FROM inc WHERE header__change_oper IS DISTINCT FROM 'D') AS non_delete_rows,
+       (SELECT count(*) FROM inc WHERE header__change_oper <> 'D') AS non_delete_rows,
        (SELECT count(*) FROM kc) AS key_change_rows
 """

@@ -230,7 +230,7 @@ def refresh_run_summary(spark: SparkSession, root: str) -> DataFrame:
     stamped = F.col(spec.target_arrival) == run_ts
     parts = {
         "increment_rows": plan.increment.agg(F.count(F.lit(1))),
-        "non_delete_rows": plan.increment.agg(F.count_if(~F.col(spec.oper).eqNullSafe(F.lit("D")))),
+        "non_delete_rows": plan.increment.agg(F.count_if(F.col(spec.oper) != "D")),
         "key_change_rows": plan.key_changes.agg(F.count(F.lit(1))),
         "before_image_rows": plan.before_images.agg(F.count(F.lit(1))),
         "cleaned_rows": plan.cleaned.agg(F.count(F.lit(1))),

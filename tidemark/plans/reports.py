@@ -93,7 +93,7 @@ def mask_layout_disagreements(spark: SparkSession, root: str) -> DataFrame:
     width = mask_width(inc, spec).first()["width"]
     fixed = fixed_key_bits(meta.key_ordinals)
     relative = batch_relative_key_bits(meta.key_ordinals, meta.max_ordinal, width)[1]
-    is_u = F.col(spec.oper) == spec.update_op
+    is_u = F.coalesce(F.col(spec.oper) == spec.update_op, F.lit(False))
     flagged = inc.select(
         spec.seq, "branch_id", "account_no", spec.mask,
         (is_u & any_bit_set(spec.mask, fixed)).alias("fixed_flag"),
