@@ -100,13 +100,13 @@ inc AS (
 )"""
 
 
-def _repair_ctes(source: str) -> str:
+def _repair_ctes(source: str, bits: str = "key_bits") -> str:
     """Key changes, before images, purge, latest and earliest images over ``source``."""
     return f"""
 kc AS (
   SELECT r.* FROM {source} r
   WHERE r.header__change_oper = 'U' AND {_VALID.format(m='r.header__change_mask')}
-    AND EXISTS (SELECT 1 FROM key_bits k WHERE {_bit('r.header__change_mask', 'k.bit')})
+    AND EXISTS (SELECT 1 FROM {bits} k WHERE {_bit('r.header__change_mask', 'k.bit')})
 ),
 bimg AS (
   SELECT r.* FROM {source} r
@@ -141,7 +141,15 @@ earliest_b AS (
 )"""
 
 
-def _merge_ctes(target: str) -> str:
+def _newer(t: str, l: str, tie_break_on_seq: bool = False) -> str:
+    rule = f"coalesce({_eff(t)} < {_eff(l)}, false)"
+    if tie_break_on_seq:
+        rule = (f"({rule} OR coalesce({_eff(t)} = {_eff(l)} AND coalesce({_seq(l)}, 0) > "
+                f"coalesce({_seq(t)}, 0), false))")
+    return rule
+
+
+def _merge_ctes(target: str, tie_break_on_seq: bool = False) -> str:
     return f"""
 survivors AS (
   SELECT t.* FROM {target} t
@@ -150,9 +158,7 @@ survivors AS (
     WHERE b.branch_id = t.branch_id AND b.account_no = t.account_no AND {_eff('t')} < {_eff('b')})
 ),
 updated AS (
-  SELECT t.*, l.header__change_seq IS NOT NULL OR l.branch_id IS NOT NULL AS has_l,
-         coalesce({_eff('t')} < {_eff('l')}, false) AS take,
-         l AS lrow
+  SELECT t.*, {_newer('t', 'l', tie_break_on_seq)} AS take, l AS lrow
   FROM survivors t LEFT JOIN latest l ON t.branch_id = l.branch_id AND t.account_no = l.account_no
 ),
 inserted AS (
@@ -178,6 +184,58 @@ UNION ALL
 SELECT * FROM inserted
 """
 
+REFRESHED_ACCOUNTS_SEQ_TIEBREAK_SQL = f"""
+WITH {METADATA_CTES}, {INCREMENT_CTES}, {_repair_ctes('inc')}, {_merge_ctes('acct_ods', True)}
+SELECT {_UPDATED_SELECT} FROM updated
+UNION ALL
+SELECT * FROM inserted
+"""
+
+_LOOKBACK_INCREMENT = """
+wm AS (SELECT max(data_entrada_raw_utc) - INTERVAL 24 HOUR AS w FROM acct_ods),
+inc AS (
+  SELECT c.* FROM acct_changes c, wm WHERE wm.w IS NULL OR c.data_entrada_raw_utc >= wm.w
+)"""
+
+REFRESHED_ACCOUNTS_LOOKBACK_SQL = f"""
+WITH {METADATA_CTES}, {_LOOKBACK_INCREMENT}, {_repair_ctes('inc')}, {_merge_ctes('acct_ods')}
+SELECT {_UPDATED_SELECT} FROM updated
+UNION ALL
+SELECT * FROM inserted
+"""
+
+# Key bits relative to the widest valid non-delete mask of the increment.
+_RELATIVE_BITS = """
+kp AS (
+  SELECT list_sort(list(ordinal) FILTER (WHERE is_key)) AS ords, max(ordinal) AS mo
+  FROM aligned WHERE table_id = 'cbs.corebank.dbo.account'
+),
+mx AS (
+  SELECT ltrim(max(header__change_mask), '0') AS s FROM inc
+  WHERE header__change_oper <> 'D' AND regexp_full_match(header__change_mask, '[0-9A-Fa-f]+')
+),
+wd AS (
+  SELECT CASE WHEN s IS NULL THEN NULL WHEN s = '' THEN 1
+              ELSE CAST((length(s) - 1) * 4 + floor(log2(CAST('0x' || substr(s, 1, 1) AS INTEGER))) + 1 AS INTEGER)
+         END AS n FROM mx
+),
+rel_bits AS (
+  SELECT unnest(list_transform(list_filter(ords, lambda i: i < least(mo, n)),
+                               lambda i: (i - 1) + (n - least(mo, n)))) AS bit
+  FROM kp, wd WHERE n IS NOT NULL
+)"""
+
+REFRESHED_ACCOUNTS_BATCH_RELATIVE_SQL = f"""
+WITH {METADATA_CTES}, {INCREMENT_CTES}, {_RELATIVE_BITS}, {_repair_ctes('inc', 'rel_bits')}, {_merge_ctes('acct_ods')}
+SELECT {_UPDATED_SELECT} FROM updated
+UNION ALL
+SELECT * FROM inserted
+"""
+
+KEY_CHANGES_BATCH_RELATIVE_SQL = (
+    f"WITH {METADATA_CTES}, {INCREMENT_CTES}, {_RELATIVE_BITS}, {_repair_ctes('inc', 'rel_bits')} "
+    "SELECT * FROM kc")
+
 BOOTSTRAPPED_ACCOUNTS_SQL = f"""
 WITH {METADATA_CTES}, {_repair_ctes('acct_changes')}
 SELECT *, {RUN_TS} AS data_entrada_silver_utc FROM latest
@@ -206,7 +264,7 @@ TARGET_AFTER_KEY_DELETES_SQL = (
 TARGET_AFTER_UPDATES_SQL = f"""
 WITH {METADATA_CTES}, {INCREMENT_CTES}, {_repair_ctes('inc')}, {_merge_ctes('acct_ods')},
 upd AS (
-  SELECT t.*, coalesce({_eff('t')} < {_eff('l')}, false) AS take, l AS lrow
+  SELECT t.*, {_newer('t', 'l')} AS take, l AS lrow
   FROM acct_ods t LEFT JOIN latest l ON t.branch_id = l.branch_id AND t.account_no = l.account_no
 )
 SELECT {_UPDATED_SELECT} FROM upd
