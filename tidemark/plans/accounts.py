@@ -28,7 +28,7 @@ from tidemark.sources.versioned import VersionedTable, compact_table, new_work_d
 from tidemark.streaming.refresh_stream import StreamingRefresh
 from tidemark.spec import ChangeSpec, KeyLayout
 
-# Files a published account table may consist of before it is compacted.
+# Files the compaction job rewrites the account table into by default.
 DEFAULT_MAX_FILES = 8
 
 
@@ -53,14 +53,15 @@ def _adopted_account_table(spark: SparkSession, root: str, label: str) -> Versio
 
 def refresh_accounts(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
                      spec: ChangeSpec | None = None, table: VersionedTable | None = None,
-                     max_files: int = DEFAULT_MAX_FILES, stop=None) -> DataFrame:
+                     max_files: int | None = None, stop=None) -> DataFrame:
     """Refresh the account table once and return the published state.
 
     The lake's ``acct_ods`` becomes the first version of a versioned table
     (unless ``table`` is given); the run reads the whole change log with schema
     merging, finds the table's newest column metadata, stops without writing on
     an empty increment, writes the new state once as a new version and
-    compacts it to at most ``max_files`` files.
+    compacts it: to ``max_files`` files when given, otherwise to files of a
+    target size when the write produced many small ones.
     """
     lake = Lake(spark, root)
     spec = spec or ACCOUNT.spec()
@@ -121,7 +122,7 @@ def bootstrap_accounts_ods(spark: SparkSession, root: str) -> DataFrame:
         raise RuntimeError("the account table already exists")
     log = lake.log(ACCOUNT)
     meta = key_metadata_for_keys(lake, ACCOUNT, spec.keys, log.columns)
-    return run_refresh(table, log, spec, DEFAULT_RUN_TS, meta, max_files=DEFAULT_MAX_FILES).state
+    return run_refresh(table, log, spec, DEFAULT_RUN_TS, meta).state
 
 
 def rerun_refresh_after_stop(spark: SparkSession, root: str, stop_at: str = "written") -> DataFrame:

@@ -35,4 +35,4 @@ def refresh_party_ods(spark: SparkSession, root: str, run_ts: dt.datetime = DEFA
     meta = key_metadata_for_keys(lake, PARTY, spec.keys, log.columns)
     table = VersionedTable(spark, new_work_dir(spark, "party_ods"))
     table.adopt(lake.path(PARTY.target), new=True)
-    return run_refresh(table, log, spec, run_ts, meta, max_files=8).state
+    return run_refresh(table, log, spec, run_ts, meta).state

@@ -151,6 +151,36 @@ class VersionedTable:
         df = self.read(commit)
         return 0 if df is None else len(df.inputFiles())
 
+    def data_bytes(self, commit: Commit | None = None) -> int:
+        """Total size of a version's data files, from file metadata only (the
+        binary-file source reads no contents when only lengths are selected)."""
+        commit = commit or self.latest_commit()
+        if commit is None:
+            return 0
+        total = (self.spark.read.format("binaryFile").option("pathGlobFilter", f"*.{commit.fmt}")
+                 .option("recursiveFileLookup", "true").load(commit.data_path)
+                 .agg(F.sum("length")).first()[0])
+        return int(total or 0)
+
+
+# Size a compacted file should reach.
+DEFAULT_FILE_BYTES = 256 * 1024 * 1024
+
+
+def compact_by_size(table: VersionedTable, target_file_bytes: int = DEFAULT_FILE_BYTES,
+                    slack: float = 2.0, current: Commit | None = None) -> Commit | None:
+    """Compact the current version when it has more than ``slack`` times the
+    files its size needs at ``target_file_bytes`` each; the file count grows
+    with the data, so compaction never funnels a large table into few tasks."""
+    current = current or table.latest_commit()
+    if current is None:
+        return None
+    files = len(table.read(current).inputFiles())
+    needed = max(1, -(-table.data_bytes(current) // target_file_bytes)) if files > 1 else 1
+    if files <= slack * needed:
+        return current
+    return compact_table(table, needed, only_if_needed=False, current=current)
+
 
 def compact_table(table: VersionedTable, n_files: int = 8, only_if_needed: bool = True,
                   current: Commit | None = None) -> Commit | None:
