@@ -139,3 +139,26 @@ class RefreshPlan:
             return stamp_arrival(shaped, self.spec, self.run_ts)
         return merge_changes(self.aligned_target, self.earliest_before, self.latest,
                              self.spec, self.run_ts)
+
+
+def repair_key_changes(increment: DataFrame, key_bits: list[int],
+                       spec: ChangeSpec) -> tuple[DataFrame, DataFrame]:
+    """The before images of the increment's key changes and the increment
+    without the rows those key changes made obsolete. With no key bits there
+    is nothing to repair: no images and the increment unchanged."""
+    if not key_bits:
+        return increment.limit(0), increment
+    key_changes = detect_key_changes(increment, key_bits, spec)
+    before = pair_before_images(increment, key_changes, spec)
+    return before, purge_superseded_changes(increment, before, spec)
+
+
+def apply_changes(target: DataFrame | None, log: DataFrame, spec: ChangeSpec,
+                  run_ts: dt.datetime | str, key_meta: KeyMetadata) -> DataFrame:
+    """The whole refresh as one DataFrame: the target after applying the
+    log's increment since its watermark (the target itself when the increment
+    is empty; the first load when ``target`` is None)."""
+    plan = RefreshPlan(target, log, spec, run_ts, key_meta)
+    if target is not None and plan.is_empty():
+        return target
+    return plan.result

@@ -54,8 +54,8 @@ def read_metadata_documents(spark: SparkSession, manifest: DataFrame, root: str)
     joined back on the file path.
     """
     texts = (
-        spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.dfm").text(root)
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.dfm").text(root, wholetext=True)
         .select(F.regexp_replace(F.col("_metadata.file_path"), "^[a-z]+:", "").alias("file_path"),
                 F.col("value").alias("doc"))
     )
