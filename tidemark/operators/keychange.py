@@ -84,7 +84,7 @@ def pair_before_images(increment: DataFrame, key_changes: DataFrame, spec: Chang
     return before.join(seqs, cond, "left_semi")
 
 
-def _before_frontier(before: DataFrame, spec: ChangeSpec) -> DataFrame:
+def _before_frontier(before: DataFrame, spec: ChangeSpec, bucket: str = "hour") -> DataFrame:
     """Reduce before images to the points that can purge anything.
 
     A row ``r`` is purged by a before image ``b`` of its key when
@@ -93,6 +93,11 @@ def _before_frontier(before: DataFrame, spec: ChangeSpec) -> DataFrame:
     nothing more, so only the staircase of undominated points is kept. Since
     sequences grow with time this is about one point per key, which bounds the
     pairs the purge join compares even for a key holding a third of the log.
+
+    The staircase is built without sorting a key's images in one task: each
+    (key, time bucket) keeps its local staircase, then a point survives when
+    its sequence beats the greatest sequence of the key's later buckets, taken
+    from one summary row per bucket.
     """
     keys = list(spec.keys)
     pts = (
@@ -105,12 +110,20 @@ def _before_frontier(before: DataFrame, spec: ChangeSpec) -> DataFrame:
         for k in keys:
             pts = pts.where(F.col(f"`{k}`").isNotNull())
     # Partial aggregation first: duplicate and same-time images collapse map-side.
-    pts = pts.groupBy(*keys, "__b_eff").agg(F.max("__b_seq").alias("__b_seq"))
-    w = (Window.partitionBy(*keys).orderBy(F.col("__b_eff").desc())
-         .rowsBetween(Window.unboundedPreceding, -1))
-    return (pts.withColumn("__b_prev", F.max("__b_seq").over(w))
-            .where(F.col("__b_prev").isNull() | (F.col("__b_seq") > F.col("__b_prev")))
-            .drop("__b_prev"))
+    pts = (pts.groupBy(*keys, "__b_eff").agg(F.max("__b_seq").alias("__b_seq"))
+           .withColumn("__bucket", F.date_trunc(bucket, F.col("__b_eff"))))
+    local = (Window.partitionBy(*keys, "__bucket").orderBy(F.col("__b_eff").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    pts = (pts.withColumn("__b_prev", F.max("__b_seq").over(local))
+           .where(F.col("__b_prev").isNull() | (F.col("__b_seq") > F.col("__b_prev")))
+           .drop("__b_prev"))
+    later = (Window.partitionBy(*keys).orderBy(F.col("__bucket").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    tops = (pts.groupBy(*keys, "__bucket").agg(F.max("__b_seq").alias("__top"))
+            .withColumn("__later", F.max("__top").over(later)).drop("__top"))
+    return (pts.join(tops, [*keys, "__bucket"])
+            .where(F.col("__later").isNull() | (F.col("__b_seq") > F.col("__later")))
+            .drop("__bucket", "__later"))
 
 
 def purge_superseded_changes(increment: DataFrame, before: DataFrame, spec: ChangeSpec) -> DataFrame:
