@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -39,6 +41,20 @@ class Commit:
     note: str | None
 
 
+@contextmanager
+def _session_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Set a session option for the duration of one write."""
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
+
+
 def shared_work_root(spark: SparkSession) -> str:
     """The cluster's shared folder for job state, from ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -134,7 +150,11 @@ class VersionedTable:
         attempt = uuid.uuid4().hex[:12]
         data_path = f"{self.root}/versions/v{version:06d}-{attempt}"
         out = df if n_files is None else df.repartition(int(n_files))
-        out.write.mode("errorifexists").format(self.fmt).save(data_path)
+        # Let adaptive execution merge the last shuffle's partitions up to its
+        # advisory size instead of keeping parallelism, so the version is
+        # written in right-sized files rather than many small ones.
+        with _session_conf(self.spark, "spark.sql.adaptive.coalescePartitions.parallelismFirst", "false"):
+            out.write.mode("errorifexists").format(self.fmt).save(data_path)
         return version, attempt, data_path
 
     def commit_version(self, version: int, attempt: str, data_path: str,
@@ -164,11 +184,11 @@ class VersionedTable:
 
 
 # Size a compacted file should reach.
-DEFAULT_FILE_BYTES = 256 * 1024 * 1024
+DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 
 
 def compact_by_size(table: VersionedTable, target_file_bytes: int = DEFAULT_FILE_BYTES,
-                    slack: float = 2.0, current: Commit | None = None) -> Commit | None:
+                    slack: float = 4.0, current: Commit | None = None) -> Commit | None:
     """Compact the current version when it has more than ``slack`` times the
     files its size needs at ``target_file_bytes`` each; the file count grows
     with the data, so compaction never funnels a large table into few tasks."""
