@@ -15,6 +15,7 @@ CASES = [
     (accounts.rerun_refresh_after_stop, account_sql.REFRESHED_ACCOUNTS_SQL),
     (accounts.bootstrap_accounts_ods, account_sql.BOOTSTRAPPED_ACCOUNTS_SQL),
     (accounts.live_accounts, account_sql.LIVE_ACCOUNTS_SQL),
+    (accounts.compact_accounts_ods, account_sql.COMPACTED_ACCOUNTS_SQL),
     (accounts.high_watermark_accounts, account_sql.ACCOUNT_WATERMARK_SQL),
     (accounts.increment_since_watermark, account_sql.ACCOUNT_INCREMENT_SQL),
     (accounts.detect_key_changes, account_sql.KEY_CHANGES_SQL),

@@ -241,6 +241,9 @@ WITH {METADATA_CTES}, {_repair_ctes('acct_changes')}
 SELECT *, {RUN_TS} AS data_entrada_silver_utc FROM latest
 """
 
+# Compaction rewrites files only: every row, column and type stays as it is.
+COMPACTED_ACCOUNTS_SQL = "SELECT * FROM acct_ods"
+
 LIVE_ACCOUNTS_SQL = "SELECT * FROM acct_ods WHERE header__change_oper IN ('I', 'U')"
 
 ACCOUNT_WATERMARK_SQL = "SELECT max(data_entrada_silver_utc) AS watermark FROM acct_ods"

@@ -223,40 +223,44 @@ def merge_insert_missing(spark: SparkSession, root: str) -> DataFrame:
 def refresh_run_summary(spark: SparkSession, root: str) -> DataFrame:
     """What one refresh reads, repairs, deletes, updates and inserts, as one row.
 
-    All counts are built lazily and unioned, so one Spark job computes them and
-    shared stages are planned once.
+    Counts that share an input are taken in one aggregate; the aggregates are
+    unioned and pivoted lazily, so one Spark job computes them all and shared
+    stages are planned once.
     """
     plan = account_plan(spark, root)
     spec, run_ts = plan.spec, F.lit(plan.run_ts).cast("timestamp_ntz")
     stamped = F.col(spec.target_arrival) == run_ts
-    parts = {
-        "increment_rows": plan.increment.agg(F.count(F.lit(1))),
-        "non_delete_rows": plan.increment.agg(F.count_if(F.col(spec.oper) != "D")),
-        "key_change_rows": plan.key_changes.agg(F.count(F.lit(1))),
-        "before_image_rows": plan.before_images.agg(F.count(F.lit(1))),
-        "cleaned_rows": plan.cleaned.agg(F.count(F.lit(1))),
-        "latest_rows": plan.latest.agg(F.count(F.lit(1))),
-        "target_rows": plan.aligned_target.agg(F.count(F.lit(1))),
-        "after_delete_rows": plan.after_delete.agg(F.count(F.lit(1))),
-        "after_delete_stamped": plan.after_delete.agg(F.count_if(stamped)),
-        "after_update_stamped": plan.after_update.agg(F.count_if(stamped)),
-        "after_insert_rows": plan.after_insert.agg(F.count(F.lit(1))),
-        "result_rows": plan.result.agg(F.count(F.lit(1))),
-        "tombstone_rows": plan.result.agg(F.count_if(F.col(spec.oper) == "D")),
-    }
+    one = F.lit(1)
+    parts = [
+        plan.increment.agg(F.count(one).alias("increment_rows"),
+                           F.count_if(F.col(spec.oper) != "D").alias("non_delete_rows")),
+        plan.key_changes.agg(F.count(one).alias("key_change_rows")),
+        plan.before_images.agg(F.count(one).alias("before_image_rows")),
+        plan.cleaned.agg(F.count(one).alias("cleaned_rows")),
+        plan.latest.agg(F.count(one).alias("latest_rows")),
+        plan.aligned_target.agg(F.count(one).alias("target_rows")),
+        plan.after_delete.agg(F.count(one).alias("after_delete_rows"),
+                              F.count_if(stamped).alias("after_delete_stamped")),
+        plan.after_update.agg(F.count_if(stamped).alias("after_update_stamped")),
+        plan.after_insert.agg(F.count(one).alias("after_insert_rows")),
+        plan.result.agg(F.count(one).alias("result_rows"),
+                        F.count_if(F.col(spec.oper) == "D").alias("tombstone_rows")),
+    ]
     rows = None
-    for name, df in parts.items():
-        one = df.toDF("n").select(F.lit(name).alias("name"), F.col("n").cast("bigint").alias("n"))
-        rows = one if rows is None else rows.unionByName(one)
-    wide = rows.groupBy().pivot("name", list(parts)).agg(F.first("n"))
-    after_update_rows = F.col("after_delete_rows")
+    names = []
+    for df in parts:
+        for name in df.columns:
+            names.append(name)
+            piece = df.select(F.lit(name).alias("name"), F.col(name).cast("bigint").alias("n"))
+            rows = piece if rows is None else rows.unionByName(piece)
+    wide = rows.groupBy().pivot("name", names).agg(F.first("n"))
     return wide.select(
         "increment_rows", "non_delete_rows", "key_change_rows", "before_image_rows",
         (F.col("increment_rows") - F.col("cleaned_rows")).alias("purged_rows"),
         "latest_rows",
         (F.col("target_rows") - F.col("after_delete_rows")).alias("deleted_rows"),
         (F.col("after_update_stamped") - F.col("after_delete_stamped")).alias("updated_rows"),
-        (F.col("after_insert_rows") - after_update_rows).alias("inserted_rows"),
+        (F.col("after_insert_rows") - F.col("after_delete_rows")).alias("inserted_rows"),
         "result_rows", "tombstone_rows",
     )
 
