@@ -94,6 +94,27 @@ def _pick(target: DataFrame, spec: ChangeSpec, take: Column, run_ts) -> list[Col
     return out
 
 
+OUTCOME = "__outcome"
+
+
+def merge_outcome(target: DataFrame, earliest_before: DataFrame, latest: DataFrame,
+                  spec: ChangeSpec, run_ts: dt.datetime | str) -> DataFrame:
+    """The merged rows plus ``__outcome``: ``kept`` (target row unchanged),
+    ``updated`` (replaced by a strictly newer change) or ``inserted`` (a change
+    for a key no surviving target row holds). Target rows removed by the
+    delete step are not in it."""
+    survivors = merge_delete_old_keys(target, earliest_before, spec)
+    t = _with_t(survivors, spec).alias("t")
+    l = _with_l(latest, target, spec).alias("l")
+    joined = t.join(l, key_condition(spec, "t", "l"), "full_outer")
+    inserted = F.col("t.__t_present").isNull()
+    updated = F.col("l.__l_present").isNotNull() & _newer(spec)
+    take = inserted | updated
+    outcome = (F.when(inserted, F.lit("inserted")).when(updated, F.lit("updated"))
+               .otherwise(F.lit("kept")).alias(OUTCOME))
+    return joined.select(*_pick(target, spec, take, run_ts), outcome)
+
+
 def merge_changes(target: DataFrame, earliest_before: DataFrame, latest: DataFrame,
                   spec: ChangeSpec, run_ts: dt.datetime | str) -> DataFrame:
     """The three merges in one plan and one write.
@@ -104,9 +125,4 @@ def merge_changes(target: DataFrame, earliest_before: DataFrame, latest: DataFra
     strictly newer (update); presence is marked with literal flags because
     keys can be NULL.
     """
-    survivors = merge_delete_old_keys(target, earliest_before, spec)
-    t = _with_t(survivors, spec).alias("t")
-    l = _with_l(latest, target, spec).alias("l")
-    joined = t.join(l, key_condition(spec, "t", "l"), "full_outer")
-    take = F.col("t.__t_present").isNull() | (F.col("l.__l_present").isNotNull() & _newer(spec))
-    return joined.select(*_pick(target, spec, take, run_ts))
+    return merge_outcome(target, earliest_before, latest, spec, run_ts).drop(OUTCOME)

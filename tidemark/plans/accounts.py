@@ -17,6 +17,7 @@ from tidemark.operators.increment import (
     profile_increment,
     stamp_arrival,
 )
+from tidemark.operators.merge import OUTCOME
 from tidemark.operators.merge import merge_insert_missing as merge_insert_missing_op
 from tidemark.operators.merge import merge_update_newer as merge_update_newer_op
 from tidemark.plans.catalog import ACCOUNT, DEFAULT_RUN_TS, Lake
@@ -223,14 +224,16 @@ def merge_insert_missing(spark: SparkSession, root: str) -> DataFrame:
 def refresh_run_summary(spark: SparkSession, root: str) -> DataFrame:
     """What one refresh reads, repairs, deletes, updates and inserts, as one row.
 
-    Counts that share an input are taken in one aggregate; the aggregates are
-    unioned and pivoted lazily, so one Spark job computes them all and shared
-    stages are planned once.
+    The merge counts come from the fused merge's per-row outcome (rows kept,
+    updated or inserted), which gives the same numbers as running the delete,
+    update and insert steps one after the other. Counts that share an input
+    are one aggregate; the aggregates are unioned and pivoted lazily, so one
+    Spark job computes them all.
     """
     plan = account_plan(spark, root)
-    spec, run_ts = plan.spec, F.lit(plan.run_ts).cast("timestamp_ntz")
-    stamped = F.col(spec.target_arrival) == run_ts
+    spec = plan.spec
     one = F.lit(1)
+    outcome = F.col(OUTCOME)
     parts = [
         plan.increment.agg(F.count(one).alias("increment_rows"),
                            F.count_if(F.col(spec.oper) != "D").alias("non_delete_rows")),
@@ -239,12 +242,11 @@ def refresh_run_summary(spark: SparkSession, root: str) -> DataFrame:
         plan.cleaned.agg(F.count(one).alias("cleaned_rows")),
         plan.latest.agg(F.count(one).alias("latest_rows")),
         plan.aligned_target.agg(F.count(one).alias("target_rows")),
-        plan.after_delete.agg(F.count(one).alias("after_delete_rows"),
-                              F.count_if(stamped).alias("after_delete_stamped")),
-        plan.after_update.agg(F.count_if(stamped).alias("after_update_stamped")),
-        plan.after_insert.agg(F.count(one).alias("after_insert_rows")),
-        plan.result.agg(F.count(one).alias("result_rows"),
-                        F.count_if(F.col(spec.oper) == "D").alias("tombstone_rows")),
+        plan.outcome.agg(F.count_if(outcome != "inserted").alias("survivor_rows"),
+                         F.count_if(outcome == "updated").alias("updated_rows"),
+                         F.count_if(outcome == "inserted").alias("inserted_rows"),
+                         F.count(one).alias("result_rows"),
+                         F.count_if(F.col(spec.oper) == "D").alias("tombstone_rows")),
     ]
     rows = None
     names = []
@@ -258,10 +260,8 @@ def refresh_run_summary(spark: SparkSession, root: str) -> DataFrame:
         "increment_rows", "non_delete_rows", "key_change_rows", "before_image_rows",
         (F.col("increment_rows") - F.col("cleaned_rows")).alias("purged_rows"),
         "latest_rows",
-        (F.col("target_rows") - F.col("after_delete_rows")).alias("deleted_rows"),
-        (F.col("after_update_stamped") - F.col("after_delete_stamped")).alias("updated_rows"),
-        (F.col("after_insert_rows") - F.col("after_delete_rows")).alias("inserted_rows"),
-        "result_rows", "tombstone_rows",
+        (F.col("target_rows") - F.col("survivor_rows")).alias("deleted_rows"),
+        "updated_rows", "inserted_rows", "result_rows", "tombstone_rows",
     )
 
 

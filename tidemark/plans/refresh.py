@@ -25,9 +25,10 @@ from tidemark.operators.keychange import (
     purge_superseded_changes,
 )
 from tidemark.operators.merge import (
-    merge_changes,
+    OUTCOME,
     merge_delete_old_keys,
     merge_insert_missing,
+    merge_outcome,
     merge_update_newer,
 )
 from tidemark.operators.schema import (
@@ -132,14 +133,19 @@ class RefreshPlan:
         return merge_insert_missing(self.after_update, self.latest, self.spec, self.run_ts)
 
     @cached_property
-    def result(self) -> DataFrame:
-        """The new state: the three merges fused into one plan."""
+    def outcome(self) -> DataFrame:
+        """The new state with each row's ``__outcome``: kept, updated or inserted."""
         if self.target is None:
             shaped = self.latest.select(*[F.col(f"`{c}`") for c in self.log.columns])
-            return stamp_arrival(shaped, self.spec, self.run_ts)
-        return merge_changes(self.aligned_target, self.earliest_before, self.latest,
+            return stamp_arrival(shaped, self.spec, self.run_ts).withColumn(OUTCOME, F.lit("inserted"))
+        return merge_outcome(self.aligned_target, self.earliest_before, self.latest,
                              self.spec, self.run_ts)
 
+    @cached_property
+    def result(self) -> DataFrame:
+        """The new state: the three merges fused into one plan."""
+        return self.outcome.drop(OUTCOME)
+
 
 def repair_key_changes(increment: DataFrame, key_bits: list[int],
                        spec: ChangeSpec) -> tuple[DataFrame, DataFrame]:
