@@ -195,12 +195,11 @@ def _replay_once(log: DataFrame, spec: ChangeSpec, key_bits: list[int],
     versions = folded.select(F.explode("__f.vers").alias("v")).select("v.m", "v.e") \
         .unionByName(null_keyed.select(F.col(RUN).cast("int").alias("m"), F.lit(n_runs).alias("e"))) \
         .distinct().collect()
-    tagged.unpersist()
     seen: list[dt.datetime | None] = [None]
     for i in range(n_runs - 1):
         alive = [m for m, e in ((r["m"], r["e"]) for r in versions) if m <= i < e]
         seen.append(run_times[max(alive)] if alive else None)
-    return state, seen
+    return state, seen, tagged
 
 
 def replay_runs(log: DataFrame, spec: ChangeSpec, key_meta: KeyMetadata,
@@ -214,9 +213,14 @@ def replay_runs(log: DataFrame, spec: ChangeSpec, key_meta: KeyMetadata,
     bits = fixed_key_bits(key_meta.key_ordinals, spec.bit_offset)
     guess: list[dt.datetime | None] = [None, *run_times[:-1]]
     for _ in range(max_rounds):
-        state, seen = _replay_once(log, spec, bits, guess, run_times)
+        state, seen, tagged = _replay_once(log, spec, bits, guess, run_times)
         if seen == guess:
-            return state.select(*log.columns, spec.target_arrival)
+            # Materialize the state while the tagged log is still held, so
+            # writing it later does not rescan and re-plan every run.
+            done = state.select(*log.columns, spec.target_arrival).checkpoint()
+            tagged.unpersist()
+            return done
+        tagged.unpersist()
         guess = seen
     return replay_runs_sequential(log, spec, key_meta, run_times)
 
