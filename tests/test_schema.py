@@ -50,3 +50,21 @@ def test_added_and_soft_dropped(spark):
     assert dropped.first()["qty"] is None and dict(dropped.dtypes)["qty"] == "int"
     with pytest.raises(ValueError):
         soft_drop_columns(evolved, ["id"], SPEC)
+
+
+def test_quarantine_splits_rows(spark):
+    import tempfile
+
+    from tidemark.operators.audit import quarantine_changes
+    from tests.builders import log_rows
+
+    # Made-up rows: a bad operation code, a bad sequence, an update without a mask.
+    df = log_rows(spark, [(1, "a", "U", "02", 5, 1, 10), (2, "b", "X", "02", 5, 2, 10),
+                          (3, "c", "I", "07", 5, "12a", 10), (4, "d", "U", "", 5, 4, 10),
+                          (None, "e", "I", "07", 5, 5, 10)])
+    path = tempfile.mkdtemp(prefix="tidemark-quarantine-") + "/q"
+    valid = quarantine_changes(df, ChangeSpec(keys=("id",)), path)
+    assert [r["id"] for r in valid.collect()] == [1]
+    got = sorted(((r["id"], r["reason"]) for r in spark.read.parquet(path).collect()), key=repr)
+    want = [(None, "null_key"), (2, "bad_oper"), (3, "bad_seq"), (4, "bad_mask")]
+    assert got == sorted(want, key=repr)

@@ -43,6 +43,16 @@ def change_log_violations(log: DataFrame, spec: ChangeSpec) -> DataFrame:
     return log.withColumn("reason", reason)
 
 
+def quarantine_changes(log: DataFrame, spec: ChangeSpec, quarantine_path: str) -> DataFrame:
+    """Write the rows that break the log's contract, with their reason, to a
+    quarantine table at ``quarantine_path`` and return the valid rows as they
+    were. The rules are evaluated once, in the write; the valid rows are a
+    lazy filter of the same checks for the next step to consume."""
+    checked = change_log_violations(log, spec)
+    checked.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
+    return checked.where(F.col("reason").isNull()).drop("reason")
+
+
 def duplicate_rows(log: DataFrame) -> DataFrame:
     """Distinct rows occurring two or more times, with ``copies``. NULL equals
     NULL; partial aggregation folds copies map-side, so a hot group of copies

@@ -47,14 +47,13 @@ def validate_change_log(spark: SparkSession, root: str, quarantine: str | None =
     """Quarantine account change rows that break the log's contract, with the reason.
 
     Rejected rows are written to a quarantine table (``quarantine`` or a fresh
-    folder under the shared work root) and read back; valid rows are what
-    ``tidemark.operators.audit.change_log_violations`` leaves with a NULL reason.
+    folder under the shared work root) and read back; a refresh that wants only
+    valid rows takes the DataFrame ``tidemark.operators.audit.quarantine_changes``
+    returns.
     """
     spec = ACCOUNT.spec()
-    checked = audit.change_log_violations(Lake(spark, root).log(ACCOUNT), spec)
-    rejected = checked.where(F.col("reason").isNotNull())
     path = quarantine or new_work_dir(spark, "acct_changes_quarantine")
-    rejected.write.mode("errorifexists").parquet(path)
+    audit.quarantine_changes(Lake(spark, root).log(ACCOUNT), spec, path)
     return spark.read.parquet(path)
 
 
