@@ -30,8 +30,7 @@ def read_watermark(target: DataFrame, spec: ChangeSpec) -> dt.datetime | None:
 
 
 def ts_literal(value: dt.datetime | str) -> F.Column:
-    if isinstance(value, str):
-        return F.lit(value).cast("timestamp_ntz")
+    """A time literal as ``timestamp_ntz`` (a datetime or ISO text), free of the session time zone."""
     return F.lit(value).cast("timestamp_ntz")
 
 
