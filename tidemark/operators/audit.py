@@ -1,4 +1,4 @@
-"""Checks of change logs and current-state tables: contract violations,
+"""Checks of change logs and current-state tables: rule violations,
 duplicates, unpaired key-change halves, stale or lost changes, stranded keys."""
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ def _cols(df: DataFrame, alias: str | None = None) -> list:
 
 
 def change_log_violations(log: DataFrame, spec: ChangeSpec) -> DataFrame:
-    """Every row of ``log`` plus ``reason``: the first contract rule it breaks,
+    """Every row of ``log`` plus ``reason``: the first rule of the log it breaks,
     or NULL when it passes all of them.
 
     Rules in order: the operation is one of I, U, D, B; no key column is NULL;
@@ -44,7 +44,7 @@ def change_log_violations(log: DataFrame, spec: ChangeSpec) -> DataFrame:
 
 
 def quarantine_changes(log: DataFrame, spec: ChangeSpec, quarantine_path: str) -> DataFrame:
-    """Write the rows that break the log's contract, with their reason, to a
+    """Write the rows that break the log's rules, with their reason, to a
     quarantine table at ``quarantine_path`` and return the valid rows as they
     were. The rules are evaluated once, in the write; the valid rows are a
     lazy filter of the same checks for the next step to consume."""

@@ -44,7 +44,7 @@ def decode_change_masks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_change_log(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
-    """Quarantine account change rows that break the log's contract, with the reason.
+    """Quarantine account change rows that break the log's rules, with the reason.
 
     Rejected rows are written to a quarantine table (``quarantine`` or a fresh
     folder under the shared work root) and read back; a refresh that wants only
