@@ -26,6 +26,7 @@ from tidemark.operators.keychange import (
 )
 from tidemark.operators.merge import (
     OUTCOME,
+    merge_changes_touched,
     merge_delete_old_keys,
     merge_insert_missing,
     merge_outcome,
@@ -146,6 +147,16 @@ class RefreshPlan:
         """The new state: the three merges fused into one plan."""
         return self.outcome.drop(OUTCOME)
 
+    @cached_property
+    def result_touched(self) -> DataFrame:
+        """The same state, shuffling only target rows of keys the increment
+        touches; the touched keys are broadcast, so use it only after
+        bounding their number."""
+        if self.target is None:
+            return self.result
+        return merge_changes_touched(self.aligned_target, self.earliest_before, self.latest,
+                                     self.spec, self.run_ts)
+
 
 def repair_key_changes(increment: DataFrame, key_bits: list[int],
                        spec: ChangeSpec) -> tuple[DataFrame, DataFrame]:
