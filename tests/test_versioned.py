@@ -84,3 +84,13 @@ def test_compaction_keeps_rows(spark, sf001):
     assert sorted(map(repr, table.read().collect())) == sorted(map(repr, lake.target(ACCOUNT).collect()))
     assert table.read().columns == lake.target(ACCOUNT).columns
     assert os.path.isdir(table.root)
+
+
+def test_touched_key_split_gives_the_same_table(spark, sf001):
+    lake = Lake(spark, sf001)
+    spec = ACCOUNT.spec()
+    log = lake.log(ACCOUNT)
+    meta = key_metadata_for_keys(lake, ACCOUNT, spec.keys, log.columns)
+    split = run_refresh(_table(spark, lake), log, spec, RUN, meta, split_min_bytes=0)
+    whole = run_refresh(_table(spark, lake), log, spec, RUN, meta, split_min_bytes=1 << 60)
+    assert sorted(map(repr, split.state.collect())) == sorted(map(repr, whole.state.collect()))
