@@ -26,3 +26,20 @@ def test_party_refresh_follows_schema_drift(spark, sf01):
     keys = log.where(F.col("header__change_oper").isin("I", "U", "D")) \
         .select("party_id").union(target.select("party_id")).where(F.col("party_id").isNotNull()).distinct()
     assert keys.join(moved, "party_id", "left_anti").join(out, "party_id", "left_anti").count() == 0
+
+
+def test_party_history_intervals(spark, sf001):
+    out = parties.party_history_intervals(spark, sf001)
+    assert out.columns == ["party_id", "header__change_seq", "header__change_oper",
+                           "valid_from", "valid_to", "is_current"]
+    rows = out.collect()
+    current = {}
+    for r in rows:
+        assert (r["valid_to"] is None) == r["is_current"]
+        if r["valid_to"] is not None and r["valid_from"] is not None:
+            assert r["valid_to"] >= r["valid_from"]
+        if r["is_current"]:
+            current[r["party_id"]] = current.get(r["party_id"], 0) + 1
+    # Exactly one current image per key.
+    assert all(n == 1 for n in current.values())
+    assert len(current) == out.select("party_id").distinct().count()
