@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import packing, simhash, token_files
+from tidemark.llm import ann, embedding_dedup, packing, simhash, token_files
 from tidemark.sources.versioned import new_work_dir
 
 
@@ -33,3 +33,16 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(_table(spark, folder, "documents"))
     return groups.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                          F.col("group").alias("component_id"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's near-duplicate links within its label, and the group they form."""
+    found = embedding_dedup.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), "kept")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all others."""
+    vectors = _table(spark, folder, "embeddings")
+    found = ann.nearest(ann.build_index(vectors), vectors.where("vec_id % 50 = 0"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
