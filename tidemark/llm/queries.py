@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import ann, embedding_dedup, packing, simhash, token_files
+from tidemark.llm import ann, embedding_dedup, line_dedup, packing, simhash, token_files, url_filter
 from tidemark.sources.versioned import new_work_dir
 
 
@@ -46,3 +46,25 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = _table(spark, folder, "embeddings")
     found = ann.nearest(ann.build_index(vectors), vectors.where("vec_id % 50 = 0"))
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+#: Longest match wins; a rule covers its host's subdomains.
+URL_RULES = (
+    url_filter.UrlRule("com/", allow=True),
+    url_filter.UrlRule("example.com/en/", allow=False),
+    url_filter.UrlRule("www.example.com/en/", allow=True),
+    url_filter.UrlRule("net/es/", allow=False),
+    url_filter.UrlRule("net/fr/", allow=False),
+)
+
+
+def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's URL verdict, by rule or else by the character models."""
+    judged = url_filter.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+    return judged.select(F.col("id").alias("page_id"), "host", "path", "rule",
+                         F.when(F.col("allowed"), "allow").otherwise("block").alias("verdict"), "score")
+
+
+def remove_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the repeats of lines that several sources share."""
+    return line_dedup.remove_widespread_lines(_table(spark, folder, "documents"))
