@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from tidemark.llm.tables import materialize
-from tidemark.llm.tokens import WordTokenizer, default_tokenizer_path
+from tidemark.llm.tokens import default_tokenizer_path, worker_tokenizer
 
 #: The queue of sources without one of their own, and of null.
 REST = "\0rest"
@@ -84,7 +84,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str, text_col
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, tokenizer, queued = TaskContext.get().partitionId(), WordTokenizer(tokenizer_path), {}
+        part, tokenizer, queued = TaskContext.get().partitionId(), worker_tokenizer(tokenizer_path), {}
         end = np.array([end_id], tokenizer.dtype).tobytes()
         for whole in batches:
             for at in range(0, len(whole), ENCODE_ROWS):
@@ -128,7 +128,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: s
     """
     path = tokenizer_path or default_tokenizer_path()
     coded = materialize(encode_documents(docs, path, id_col, text_col, source_col, end_id), "tokens")
-    width = 2 if WordTokenizer(path).dtype.itemsize == 2 else 4
+    width = worker_tokenizer(path).dtype.itemsize
     parts = materialize(coded.groupBy("source", "part").agg(F.sum("doc_tokens").alias("tokens")), "queue-parts")
     largest = parts.groupBy("source").agg(F.sum("tokens").alias("tokens")).where("source IS NOT NULL")
     if proportions is not None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import ann, embedding_dedup, line_dedup, packing, simhash, token_files, url_filter
+from tidemark.llm import ann, embedding_dedup, line_dedup, packing, piece_codec, quality, simhash, token_files, toxicity, url_filter
 from tidemark.sources.versioned import new_work_dir
 
 
@@ -68,3 +68,27 @@ def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
 def remove_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the repeats of lines that several sources share."""
     return line_dedup.remove_widespread_lines(_table(spark, folder, "documents"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learned without the labels of a held-out fifth."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit_toxicity(docs, _table(spark, folder, "labels").where(~held_out))
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity.toxicity_score(model, docs)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, learned without the labels of a held-out quarter."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = quality.fit_quality(docs, _table(spark, folder, "labels").where(~held_out))
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), model.score(docs["text"]).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def piece_codec_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids, as a count and checksum, and whether they decode to the same text."""
+    coded = piece_codec.encode_pieces(_table(spark, folder, "documents"))
+    return coded.select(F.col("id").alias("doc_id"), "n_tokens", F.crc32("ids").alias("ids_crc32"), "exact")

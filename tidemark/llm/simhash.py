@@ -203,10 +203,9 @@ def keep_first_of_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.
 
-    Rows that share that id are the same document and all stay only if their
-    texts differ by more than the allowed bits; repeats of one row become one.
+    Repeats of a row become one row. Documents of one id with different texts
+    are different documents: if their group is named after that id, all stay.
     """
     groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    kept = groups.where(F.col("id").eqNullSafe(F.col("group"))).groupBy("id").agg(F.count("*").alias("n"))
-    kept = kept.select(F.col("id").alias("__kept_id"))
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["__kept_id"]), "left_semi")
+    first = groups.where(F.col("id").eqNullSafe(F.col("group"))).select(F.col("id").alias("__first")).distinct()
+    return docs.join(first, docs[id_col].eqNullSafe(first["__first"]), "left_semi").dropDuplicates([id_col, text_col])

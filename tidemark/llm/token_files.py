@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from tidemark.llm.tables import materialize
-from tidemark.llm.tokens import WordTokenizer, default_tokenizer_path
+from tidemark.llm.tokens import default_tokenizer_path, worker_tokenizer
 
 BATCH_SEQUENCES = 1024
 ENCODE_ROWS = 256
@@ -133,7 +133,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str | None =
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        tokenizer, shard, n_docs = WordTokenizer(path), None, 0
+        tokenizer, shard, n_docs = worker_tokenizer(path), None, 0
         end = np.array([end_id], tokenizer.dtype).tobytes()
         for whole in batches:
             for at in range(0, len(whole), ENCODE_ROWS):

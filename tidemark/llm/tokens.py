@@ -7,6 +7,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterable
+from functools import cache
 
 import numpy as np
 
@@ -97,3 +98,9 @@ class WordTokenizer:
                 ids += [t.id for t in merge("Ċ")]
             before = ""
         return ids
+
+
+@cache
+def worker_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per worker process, which keeps its words from task to task."""
+    return WordTokenizer(path)
