@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.labels import labelled_documents
+from tidemark.llm.tables import materialize
 
 #: Letters a sign may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
@@ -207,7 +208,8 @@ def letter_sequences(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
         flush()
         yield pa.RecordBatch.from_arrays([pa.array(list(grams), pa.string()), pa.array(list(grams.values()), pa.int64())], ["gram", "n"])
 
-    found = docs.select(text_col).mapInArrow(count, "gram string, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    found = materialize(docs.select(text_col).mapInArrow(count, "gram string, n bigint").groupBy("gram").agg(F.sum("n").alias("n")),
+                        "letter-sequences")
     letters = found.groupBy(F.right("gram", F.lit(1)).alias("letter")).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "letter")
     common = "".join(r["letter"] for r in letters.limit(MODEL_LETTERS).collect())
     return {r["gram"]: r["n"] for r in found.where(F.translate("gram", common + EDGE, "") == "").collect()} if common else {}
