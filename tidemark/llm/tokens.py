@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
 from collections.abc import Iterable
 from functools import cache
 
@@ -15,8 +14,10 @@ import numpy as np
 CACHE_WORDS = 1_000_000
 #: Byte-level pre-tokenizers never join a blank before a word with what stands before that blank.
 WORD_START = re.compile(r" (?=\S)")
-#: Latin letters, then punctuation: such a word makes one pre-token, or two.
-LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+#: Latin letters, then punctuation, and perhaps more such lines: each part and line break is a pre-token.
+LATIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]+[!-&(-/:-@\[-`{-~]*(?:\n[A-Za-zÀ-ÖØ-öø-ɏ]+[!-&(-/:-@\[-`{-~]*)*")
+MARKS = re.compile(r"[!-&(-/:-@\[-`{-~]+")
+WORD_END = "\0"
 
 
 def default_tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -51,53 +52,50 @@ class WordTokenizer:
         cut = spec["pre_tokenizer"] or {}
         self.by_word = (cut.get("type") == "ByteLevel" and cut.get("use_regex", True)
                         and not cut.get("add_prefix_space") and not spec["normalizer"])
-        self.letters = _byte_letters()
+        letters = _byte_letters()
+        self.spelling = {c: "".join(letters[b] for b in chr(c).encode()) for c in range(0xC0, 0x250)}
+        self.blank, line_break = letters[ord(" ")], letters[ord("\n")]
+        self.spelling[ord("\n")] = f" {line_break} "
+        self.marks: dict[str, list[int]] = {"": []}  # of punctuation, line breaks and words after those
         self.words: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as packed little-endian integers of ``dtype``; null encodes as empty."""
-        out = []
-        for text in texts:
-            if not self.by_word:
-                out.append(self._whole(text or ""))
-                continue
-            first, *words = WORD_START.split(text or "")
-            try:
-                code = b"".join(map(self.words.__getitem__, words))
-            except KeyError:
-                self._learn(words)
-                code = b"".join(map(self.words.__getitem__, words))
-            out.append(self._whole(first) + code)
-        return out
-
-    def _whole(self, text: str) -> bytes:
-        return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _pack(self, ids: list[int]) -> bytes:
-        return array(self.dtype.char, ids).tobytes()
-
-    def _learn(self, words: list[str]) -> None:
+        if not self.by_word:
+            return [self._whole(text or "") for text in texts]
+        cut = [WORD_START.split(text or "") for text in texts]
+        first = [self._whole(words.pop(0)) for words in cut]
         if len(self.words) > CACHE_WORDS:
             self.words.clear()
-        for word in set(words).difference(self.words):
-            # A line break between two characters that aren't blank is a pre-token of its own.
-            lines = word.split("\n")
-            latin = [LATIN_WORD.fullmatch(line) for line in lines]
-            self.words[word] = self._pack(self._merge(latin)) if all(latin) else self._whole(" " + word)
-
-    def _merge(self, latin: list[re.Match]) -> list[int]:
-        merge, before, ids = self.tokenizer.model.tokenize, "Ġ", []
-        for match in latin:
-            stem, marks = match.groups()
-            if not stem.isascii():
-                stem = stem.encode().decode("latin-1").translate(self.letters)
-            ids += [t.id for t in merge(before + stem)]
-            if marks:
-                ids += [t.id for t in merge(marks)]
-            if match is not latin[-1]:
-                ids += [t.id for t in merge("Ċ")]
-            before = ""
-        return ids
+            self.marks = {"": []}
+        self._learn(set().union(*cut).difference(self.words))
+        return [code + b"".join(map(self.words.__getitem__, words)) for code, words in zip(first, cut)]
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode words that follow a blank; plain ones as one text that is already cut into pre-tokens."""
+        plain = []
+        for word in words:
+            if LATIN_WORD.fullmatch(word):
+                plain.append(word)
+            else:
+                self.words[word] = self._whole(" " + word)
+        # One pass over all words spells them as the merges expect, with blanks between pre-tokens.
+        spelled = MARKS.sub(r" \g<0>", WORD_END.join(plain)).translate(self.spelling).split(WORD_END)
+        merge, marks, sizes, ids = self.tokenizer.model.tokenize, self.marks, [], []
+        for text in spelled if plain else ():
+            before, (stem, *rest) = len(ids), text.split(" ")
+            ids += [t.id for t in merge(self.blank + stem)]
+            for part in rest:
+                if part not in marks:
+                    marks[part] = [t.id for t in merge(part)]
+                ids += marks[part]
+            sizes.append(len(ids) - before)
+        ends = (np.cumsum(sizes, dtype=np.int64) * self.dtype.itemsize).tolist()
+        code = np.array(ids, self.dtype).tobytes()
+        self.words.update(zip(plain, map(code.__getitem__, map(slice, [0, *ends], ends))))
 
 
 @cache
