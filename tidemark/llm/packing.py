@@ -44,34 +44,43 @@ class Mixture:
         self.turns = np.concatenate(([0.0], self.dry[order]))
         rates = self.shares[order][::-1].cumsum()[::-1]
         self.sent_at_turn = np.concatenate(([0.0], np.cumsum(np.diff(self.turns) * rates)))
-        self.known: dict[int, np.ndarray] = {}
+        self.known: dict[int, tuple[list[int], list[int], list[int]]] = {}
+        self.latest: dict[int, int] = {}  # the window in which each queue was placed last
 
     def sent(self, windows: int) -> np.ndarray:
         """Tokens of each queue in the first ``windows`` windows."""
-        if windows not in self.known:
+        goal = windows * self.window
+        if goal >= self.total:
+            return self.tokens
+        turn = np.interp(goal, self.sent_at_turn, self.turns)
+        return np.minimum(self.tokens, np.floor(self.shares * turn).astype(np.int64))
+
+    def _window(self, number: int) -> tuple[list[int], list[int], list[int]]:
+        """Of each queue: tokens sent before a window and after it, and what to add to those to get global positions."""
+        if number not in self.known:
             if len(self.known) > 4096:
                 self.known.clear()
-            goal = windows * self.window
-            turn = np.interp(goal, self.sent_at_turn, self.turns)
-            self.known[windows] = self.tokens if goal >= self.total else np.minimum(
-                self.tokens, np.floor(self.shares * turn).astype(np.int64))
-        return self.known[windows]
+            before, after = self.sent(number), self.sent(number + 1)
+            first = before.sum() + np.cumsum(after - before) - (after - before)
+            self.known[number] = before.tolist(), after.tolist(), (first - before).tolist()
+        return self.known[number]
 
     def place(self, queue: int, start: int, length: int) -> Iterator[tuple[int, int]]:
         """(global position, length) of the runs in which a queue's tokens from ``start`` on are sent."""
-        # The window in which the queue sends its first token here: a guess by rate, then exact.
-        turn = start / self.shares[queue]
-        window = max(int(np.interp(turn, self.turns, self.sent_at_turn) // self.window) - 1, 0)
+        number = self.latest.get(queue, -1)
+        if number < 0 or not self._window(number)[0][queue] <= start < self._window(number)[1][queue] + self.window:
+            # A guess by the queue's rate, which may be one window late.
+            turn = np.interp(start / self.shares[queue], self.turns, self.sent_at_turn)
+            number = max(int(turn // self.window) - 1, 0)
         end = start + length
         while start < end:
-            after = self.sent(window + 1)
+            _, after, shift = self._window(number)
             if after[queue] > start:
-                before = self.sent(window)
-                base = int(before.sum() + (after - before)[:queue].sum())
-                run = min(end, int(after[queue])) - start
-                yield base + start - int(before[queue]), run
+                run = min(end, after[queue]) - start
+                yield shift[queue] + start, run
                 start += run
-            window += 1
+                self.latest[queue] = number
+            number += 1
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str, source_col: str,

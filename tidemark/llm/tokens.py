@@ -11,7 +11,7 @@ from functools import cache
 import numpy as np
 
 #: Words remembered by a worker before it starts afresh, which bounds its memory.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 800_000
 #: Byte-level pre-tokenizers never join a blank before a word with what stands before that blank.
 WORD_START = re.compile(r" (?=\S)")
 #: Latin letters, then punctuation, and perhaps more such lines: each part and line break is a pre-token.
