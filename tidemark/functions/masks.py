@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HEX_MASK_PATTERN = "^[0-9A-Fa-f]+$"
+HEX_MASK_PATTERN = r"^[0-9A-Fa-f]+\z"
 
 
 def _sql_col(name: str) -> str:
@@ -44,7 +44,7 @@ def mask_bit_set(mask: str, bit: int) -> Column:
     """
     m = _sql_col(mask)
     return F.expr(
-        f"CASE WHEN {m} RLIKE '{HEX_MASK_PATTERN}' THEN {_bit_sql(m, int(bit))} ELSE false END"
+        f"CASE WHEN {m} RLIKE r'{HEX_MASK_PATTERN}' THEN {_bit_sql(m, int(bit))} ELSE false END"
     )
 
 
@@ -55,7 +55,7 @@ def any_bit_set(mask: str, bits: Iterable[int]) -> Column:
         return F.lit(False)
     m = _sql_col(mask)
     tests = " OR ".join(_bit_sql(m, b) for b in bits)
-    return F.expr(f"CASE WHEN {m} RLIKE '{HEX_MASK_PATTERN}' THEN ({tests}) ELSE false END")
+    return F.expr(f"CASE WHEN {m} RLIKE r'{HEX_MASK_PATTERN}' THEN ({tests}) ELSE false END")
 
 
 def decode_mask(mask: str) -> Column:
@@ -67,7 +67,7 @@ def decode_mask(mask: str) -> Column:
     return F.expr(
         f"CASE WHEN {m} IS NULL THEN CAST(NULL AS ARRAY<INT>) "
         f"WHEN {m} = '' THEN CAST(array() AS ARRAY<INT>) "
-        f"WHEN NOT ({m} RLIKE '{HEX_MASK_PATTERN}') THEN CAST(NULL AS ARRAY<INT>) "
+        f"WHEN NOT ({m} RLIKE r'{HEX_MASK_PATTERN}') THEN CAST(NULL AS ARRAY<INT>) "
         f"ELSE filter(sequence(1, length({m}) * 4), o -> {_bit_sql(m, 'o - 1')}) END"
     )
 

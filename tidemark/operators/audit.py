@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.changes import effective_time, key_condition, seq_number
 from tidemark.functions.masks import any_bit_set, is_valid_mask
+from tidemark.operators.increment import ts_literal
 from tidemark.spec import ChangeSpec
 
 
@@ -35,7 +36,7 @@ def change_log_violations(log: DataFrame, spec: ChangeSpec) -> DataFrame:
     reason = (
         F.when(oper.isNull() | ~oper.isin("I", "U", "D", "B"), F.lit("bad_oper"))
         .when(key_null, F.lit("null_key"))
-        .when(seq.isNotNull() & ~seq.rlike("^[0-9]+$"), F.lit("bad_seq"))
+        .when(seq.isNotNull() & ~seq.rlike(r"^[0-9]+\z"), F.lit("bad_seq"))
         .when((oper == spec.update_op) & ~F.coalesce(is_valid_mask(spec.mask), F.lit(False)),
               F.lit("bad_mask"))
         .when(F.col(spec.load_ts).isNull() | F.col(spec.arrival).isNull(), F.lit("no_load_time"))
@@ -130,7 +131,7 @@ def unapplied_changes(log: DataFrame, target: DataFrame, watermark, spec: Change
         # Nothing arrived before a watermark the target does not have.
         return log.limit(0)
     cand = log.where(F.col(spec.oper).isin(list(spec.apply_ops))) \
-        .where(F.col(spec.arrival) < F.lit(watermark).cast("timestamp_ntz"))
+        .where(F.col(spec.arrival) < ts_literal(watermark))
     newest = target.groupBy(*keys).agg(F.max(effective_time(spec)).alias("__t_eff")).alias("t")
     b_seq = log.where(F.col(spec.oper) == spec.before_op) \
         .groupBy(*keys).agg(F.max(seq_number(spec)).alias("__b_seq")).alias("b")
@@ -178,7 +179,7 @@ def changed_keys(before: DataFrame, after: DataFrame, spec: ChangeSpec, run_ts)
     """Per key, what a refresh did: deleted, inserted, or updated (stamped with
     the run time). Untouched keys give no row."""
     keys = list(spec.keys)
-    stamp = F.lit(run_ts).cast("timestamp_ntz")
+    stamp = ts_literal(run_ts)
     b = before.select(*keys).distinct().withColumn("__in_b", F.lit(True)).alias("b")
     stamped = F.col(spec.target_arrival) == stamp
     a = after.groupBy(*keys).agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.changes import effective_time, seq_number
@@ -72,50 +72,34 @@ def key_change_edges(log: DataFrame, key_bits: Iterable[int], spec: ChangeSpec)
     return b.join(u, "__s").where(differ).drop("__s").distinct()
 
 
-def follow_key_changes(edges: DataFrame, spec: ChangeSpec, max_hops: int = 1000) -> DataFrame:
+def follow_key_changes(edges: DataFrame, spec: ChangeSpec) -> DataFrame:
     """Map every key with an outgoing edge to the key it finally carries.
 
     From the start key take its greatest-sequence edge; from each reached key
-    take the greatest-sequence edge whose sequence exceeds the last one, until
-    none is left. Sequences strictly grow along a walk, so walks end. Each hop
-    is one join and one aggregation over the walks still moving; only a
-    count of those reaches the driver, and each step's state is checkpointed
-    to cut the plan.
+    take its greatest-sequence edge if that came later than the last one, until
+    none does. As only a key's greatest edge is ever taken, the log is read
+    once. Every round doubles the hops that a walk has made by appending the walk
+    of the key it reached, so rounds grow with the logarithm of the longest
+    chain; each is checkpointed.
     """
     ks = list(spec.keys)
-    src = [f"src_{k}" for k in ks]
-    dst = [f"dst_{k}" for k in ks]
-    best = F.max_by(F.struct(*[F.col(d) for d in dst], F.col("seq")), F.col("seq"))
-    state = edges.groupBy(*src).agg(best.alias("__e")).select(
-        *[F.col(s).alias(f"start_{k}") for s, k in zip(src, ks)],
-        *[F.col(f"__e.{d}").alias(f"cur_{k}") for d, k in zip(dst, ks)],
-        F.col("__e.seq").alias("last_seq"), F.lit(1).alias("hops"))
-    done = None
-    for _ in range(max_hops):
-        state = state.checkpoint()
-        e = edges.alias("e")
-        s = state.alias("s")
-        cond = F.col("e.seq") > F.col("s.last_seq")
+    greatest = F.max(F.struct("seq", *[F.col(f"dst_{k}") for k in ks])).alias("e")
+    best = edges.groupBy(*[f"src_{k}" for k in ks]).agg(greatest).select(
+        *[F.col(f"src_{k}").alias(f"start_{k}") for k in ks], *[F.col(f"e.dst_{k}").alias(f"final_{k}") for k in ks],
+        F.col("e.seq").alias("seq")).checkpoint()
+
+    def append(walks: DataFrame, onward: DataFrame, condition: Column, how: str) -> DataFrame:
         for k in ks:
-            cond = cond & (F.col(f"e.src_{k}") == F.col(f"s.cur_{k}"))
-        step = s.join(e, cond).groupBy(*[F.col(f"s.start_{k}") for k in ks]).agg(
-            F.max_by(F.struct(*[F.col(f"e.dst_{k}") for k in ks], F.col("e.seq")), F.col("e.seq")).alias("__e"))
-        moved = step.select(*[F.col(f"start_{k}") for k in ks],
-                            *[F.col(f"__e.dst_{k}").alias(f"nxt_{k}") for k in ks],
-                            F.col("__e.seq").alias("nxt_seq"))
-        joined = state.join(moved, [f"start_{k}" for k in ks], "left")
-        still = joined.where(F.col("nxt_seq").isNotNull())
-        stopped = joined.where(F.col("nxt_seq").isNull()).select(*state.columns)
-        done = stopped if done is None else done.unionByName(stopped)
-        state = still.select(*[F.col(f"start_{k}") for k in ks],
-                             *[F.col(f"nxt_{k}").alias(f"cur_{k}") for k in ks],
-                             F.col("nxt_seq").alias("last_seq"), (F.col("hops") + 1).alias("hops"))
-        done = done.checkpoint()
-        if state.isEmpty():
-            break
-    else:
-        raise RuntimeError("key-change walks did not end")
-    return done.select(
-        *[F.col(f"start_{k}") for k in ks],
-        *[F.col(f"cur_{k}").alias(f"final_{k}") for k in ks],
-        F.col("hops").cast("int").alias("hops"))
+            condition = condition & (F.col(f"w.final_{k}") == F.col(f"o.start_{k}"))
+        return walks.alias("w").join(onward.alias("o"), condition, how)
+
+    own = [F.col(f"w.{side}_{k}") for side in ("start", "final") for k in ks]
+    walks = append(best, best, F.col("o.seq") > F.col("w.seq"), "left").select(
+        *own, F.lit(1).alias("hops"), F.col("o.seq").isNotNull().alias("goes_on")).checkpoint()
+    while not walks.where("goes_on").isEmpty():
+        walks = append(walks, walks, F.col("w.goes_on"), "left").select(
+            *[F.col(f"w.start_{k}") for k in ks],
+            *[F.when(F.col("w.goes_on"), F.col(f"o.final_{k}")).otherwise(F.col(f"w.final_{k}")).alias(f"final_{k}") for k in ks],
+            (F.col("w.hops") + F.coalesce("o.hops", F.lit(0))).alias("hops"),
+            F.coalesce("o.goes_on", F.lit(False)).alias("goes_on")).checkpoint()
+    return walks.drop("goes_on")

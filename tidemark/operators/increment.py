@@ -30,8 +30,13 @@ def read_watermark(target: DataFrame, spec: ChangeSpec) -> dt.datetime | None:
 
 
 def ts_literal(value: dt.datetime | str) -> F.Column:
-    """A time literal as ``timestamp_ntz`` (a datetime or ISO text), free of the session time zone."""
-    return F.lit(value).cast("timestamp_ntz")
+    """A time literal as ``timestamp_ntz``, from a datetime without zone or ISO text.
+
+    It goes through text, as Spark would shift a Python datetime from the
+    driver's time zone to the session's.
+    """
+    text = value.isoformat(" ") if isinstance(value, dt.datetime) else value
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def filter_increment(log: DataFrame, watermark: dt.datetime | None, spec: ChangeSpec,

@@ -121,7 +121,10 @@ def _before_frontier(before: DataFrame, spec: ChangeSpec, bucket: str = "hour")
              .rowsBetween(Window.unboundedPreceding, -1))
     tops = (pts.groupBy(*keys, "__bucket").agg(F.max("__b_seq").alias("__top"))
             .withColumn("__later", F.max("__top").over(later)).drop("__top"))
-    return (pts.join(tops, [*keys, "__bucket"])
+    # Null-safe, as NULL keys were dropped above unless they match each other.
+    tops = tops.toDF(*(f"__t_{c}" for c in tops.columns)).withColumnRenamed("__t___later", "__later")
+    same = [F.col(f"`{c}`").eqNullSafe(F.col(f"`__t_{c}`")) for c in [*keys, "__bucket"]]
+    return (pts.join(tops, same).drop(*(f"__t_{c}" for c in [*keys, "__bucket"]))
             .where(F.col("__later").isNull() | (F.col("__b_seq") > F.col("__later")))
             .drop("__bucket", "__later"))
 

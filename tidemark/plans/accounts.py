@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.increment import (
+    filter_increment,
     high_watermark,
     profile_increment,
+    read_watermark,
     stamp_arrival,
 )
 from tidemark.operators.merge import OUTCOME
@@ -163,8 +165,9 @@ def high_watermark_accounts(spark: SparkSession, root: str) -> DataFrame:
 def increment_since_watermark(spark: SparkSession, root: str) -> DataFrame:
     """The log rows a run must apply (arrival at or after the watermark), stamped
     with the run time."""
-    plan = account_plan(spark, root)
-    return stamp_arrival(plan.increment, plan.spec, plan.run_ts)
+    lake, spec = Lake(spark, root), ACCOUNT.spec()
+    watermark = read_watermark(lake.target(ACCOUNT), spec)
+    return stamp_arrival(filter_increment(lake.log(ACCOUNT), watermark, spec), spec, DEFAULT_RUN_TS)
 
 
 def profile_account_increment(spark: SparkSession, root: str) -> DataFrame:
@@ -293,7 +296,7 @@ def daily_refresh_replay(spark: SparkSession, root: str) -> DataFrame:
     return table.read(table.publish(state, note="replay"))
 
 
-def stream_refresh_accounts(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
+def stream_refresh_accounts(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Run the account refresh as a stream over the change log until it has
     consumed everything available, and return the published table.
 
@@ -309,9 +312,11 @@ def stream_refresh_accounts(spark: SparkSession, root: str, files_per_batch: int
     table = VersionedTable(spark, f"{work}/table")
     table.adopt(lake.path(ACCOUNT.target), new=True)
     refresher = StreamingRefresh(spark, table, spec, meta, f"{work}/state")
-    # The file source watches a folder; the glob keeps it to the log's files.
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .option("pathGlobFilter", log_path.rsplit("/", 1)[1]).parquet(lake.root))
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # The file source takes a folder, or a pattern; this one fits the log only, be it a file or a folder.
+    stream = reader.parquet(f"{log_path[:-1]}[{log_path[-1]}]")
     query = refresher.start(stream, f"{work}/checkpoint", available_now=True)
     query.awaitTermination()
     return table.read()

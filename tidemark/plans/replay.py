@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.changes import effective_time, seq_number
 from tidemark.operators.dedup import earliest_before_image_per_key, latest_change_per_key
-from tidemark.operators.increment import read_watermark
+from tidemark.operators.increment import read_watermark, ts_literal
 from tidemark.operators.keychange import (
     detect_key_changes,
     fixed_key_bits,
@@ -79,7 +79,7 @@ def replay_runs_sequential(log: DataFrame, spec: ChangeSpec, key_meta: KeyMetada
 
 
 def _ts_array(values: list[dt.datetime | None]) -> Column:
-    return F.array(*[F.lit(v).cast("timestamp_ntz") for v in values])
+    return F.array(*[ts_literal(v) for v in values])
 
 
 def _tag_runs(log: DataFrame, spec: ChangeSpec, watermarks: list[dt.datetime | None],
@@ -113,7 +113,7 @@ def _tag_runs(log: DataFrame, spec: ChangeSpec, watermarks: list[dt.datetime | N
         parts.append(bounded)
     for i, (lo, hi) in enumerate(zip(watermarks, run_times)):
         if lo is None:
-            parts.append(log.where(arrival < F.lit(hi).cast("timestamp_ntz")).withColumn(RUN, F.lit(i)))
+            parts.append(log.where(arrival < ts_literal(hi)).withColumn(RUN, F.lit(i)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.changes import effective_time
 from tidemark.functions.masks import any_bit_set, decode_mask
 from tidemark.operators import audit, history, monitoring
-from tidemark.operators.increment import filter_increment, read_watermark
+from tidemark.operators.increment import filter_increment, read_watermark, ts_literal
 from tidemark.operators.keychange import batch_relative_key_bits, fixed_key_bits, mask_width
 from tidemark.operators.metadata import current_column_metadata
 from tidemark.plans.accounts import account_plan
@@ -108,6 +108,8 @@ def reconcile_target_with_log(spark: SparkSession, root: str) -> DataFrame:
     target = lake.target(ACCOUNT)
     log = lake.log(ACCOUNT)
     w = read_watermark(target, spec)
+    if w is None:  # nothing arrived before a watermark that an empty target doesn't have
+        log = log.limit(0)
     meta = key_metadata_for_keys(lake, ACCOUNT, spec.keys, log.columns)
     replay = RefreshPlan(None, log, spec, dt.datetime(1970, 1, 1), meta, watermark=None, read_before=w)
     return audit.reconcile(target, replay.latest, spec)
@@ -155,7 +157,7 @@ def point_in_time_accounts(spark: SparkSession, root: str, as_of: dt.datetime =
     lake = Lake(spark, root)
     spec = ACCOUNT.spec()
     log = lake.log(ACCOUNT)
-    upto = log.where(effective_time(spec) <= F.lit(as_of).cast("timestamp_ntz"))
+    upto = log.where(effective_time(spec) <= ts_literal(as_of))
     meta = key_metadata_for_keys(lake, ACCOUNT, spec.keys, log.columns)
     return RefreshPlan(None, upto, spec, as_of, meta, watermark=None).latest
 

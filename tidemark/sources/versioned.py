@@ -101,7 +101,9 @@ class VersionedTable:
                 F.max_by(F.struct("version", "data_path", "fmt", "run_ts", "note"),
                          F.struct("version", "committed_at", "data_path")).alias("c")
             ).first()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         if row is None or row["c"] is None:
             return None

@@ -24,7 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.increment import filter_increment, read_watermark
+from tidemark.operators.increment import filter_increment, read_watermark, ts_literal
 from tidemark.plans.refresh import KeyMetadata, RefreshPlan
 from tidemark.sources.versioned import VersionedTable
 from tidemark.spec import ChangeSpec
@@ -93,6 +93,8 @@ class StreamingRefresh:
         latest = self.table.latest_commit()
         if latest is not None and latest.note == f"stream epoch {epoch}":
             return
+        if filter_increment(batch, self.base["watermark"], self.spec).isEmpty():
+            return  # nothing to apply: the table stays as it is
         self._stage(batch, epoch)
         run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         paths = sorted(self._staged_epochs().values())
@@ -124,7 +126,7 @@ def keep_earlier_stamps(state: DataFrame, previous: DataFrame, spec: ChangeSpec,
     img = F.struct(*[F.col(f"`{c}`") for c in cols])
     prev = previous.select(img.alias("__img"), F.col(spec.target_arrival).alias("__prev_ts")) \
         .groupBy("__img").agg(F.max("__prev_ts").alias("__prev_ts"))
-    now = F.lit(run_ts).cast("timestamp_ntz")
+    now = ts_literal(run_ts)
     fresh = state.where(F.col(spec.target_arrival) == now).withColumn("__img", img)
     fixed = fresh.join(prev, fresh["__img"].eqNullSafe(prev["__img"]), "left").select(
         *[fresh[f"`{c}`"] for c in cols],
