@@ -228,7 +228,12 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec
                                                  ["query_id", "number", "id", "score"])
 
     blocks = asked.withColumn("size", F.size("vector")).mapInArrow(pack, "size int, query_ids binary, queries binary")
-    pairs = materialize(blocks, "ann-queries").join(index, "size")
+    # Shards are dealt to as many groups as there are tasks, and every group gets the queries once.
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(min(index.agg(F.max("shard")).first()[0] or 0, tasks - 1), 0) + 1
+    sent = materialize(blocks, "ann-queries").withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    dealt = index.withColumn("group", F.col("shard") % groups)
+    pairs = sent.repartition(tasks, "group").join(dealt.repartition(tasks, "group"), ["group", "size"]).drop("group", "shard")
     found = pairs.mapInArrow(search, "query_id bigint, number bigint, id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.select("query_id", "id", "score").distinct().withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
