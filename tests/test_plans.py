@@ -29,3 +29,18 @@ def test_latest_change_limits_rows_before_the_shuffle(spark, sf001):
     text = _plan_text(account_plan(spark, sf001).latest)
     head, _, _ = text.partition("\n\n")
     assert head.index("Exchange") < head.rindex("WindowGroupLimit")
+
+
+def test_hot_keys_are_split_when_the_purge_shuffles(spark, sf001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = _plan_text(account_plan(spark, sf001).latest)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    head, _, details = text.partition("\n\n")
+    above_purge = head[:head.index("SortMergeJoin LeftAnti")]
+    assert above_purge.count("WindowGroupLimit") == 2
+    assert above_purge.index("WindowGroupLimit") < above_purge.index("Exchange") < above_purge.rindex("WindowGroupLimit")
+    purges = [step for step in details.split("\n\n") if "Join type: LeftAnti" in step]
+    assert purges and all("__part" in step for step in purges)

@@ -2,7 +2,8 @@
 
 Written as ``row_number() == 1`` over a key window: Spark plans a partial
 ``WindowGroupLimit`` before the shuffle, so each map task forwards at most one
-row per key and a hot key cannot flood a single reducer.
+row per key and a hot key cannot flood a single reducer. This holds as long as
+the input isn't partitioned by the bare key already.
 """
 
 from __future__ import annotations

@@ -18,6 +18,9 @@ from tidemark.functions.changes import effective_time, key_condition, seq_number
 from tidemark.functions.masks import any_bit_set, is_valid_mask, mask_bit_width
 from tidemark.spec import ChangeSpec, KeyLayout
 
+# Parts in which the purge joins the rows of each key.
+PURGE_PARTS = 32
+
 
 def fixed_key_bits(key_ordinals: Iterable[int], bit_offset: int = 0) -> list[int]:
     """Ordinal ``i`` is tested at bit ``i - 1 + bit_offset``."""
@@ -135,12 +138,20 @@ def purge_superseded_changes(increment: DataFrame, before: DataFrame, spec: Chan
     Row ``r`` is dropped when some before image ``b`` has the same key,
     ``eff(r) <= eff(b)`` and ``seq(r) < seq(b)`` (a NULL sequence counting as
     0). A later change that reuses the old key survives, and so does ``b``.
+
+    Each key's rows are spread over ``PURGE_PARTS`` parts and its few before
+    images repeated for each, so a hot key doesn't meet in one task. What
+    follows by key shuffles anew, after a partial top-1, which also lets
+    adaptive execution split parts that are still too large.
     """
-    frontier = _before_frontier(before, spec).alias("b")
-    r = increment.alias("r")
+    parts = F.sequence(F.lit(0), F.lit(PURGE_PARTS - 1))
+    frontier = _before_frontier(before, spec).withColumn("__b_part", F.explode(parts)).alias("b")
+    part = F.pmod(F.xxhash64(f"`{spec.seq}`", f"`{spec.change_ts}`", f"`{spec.arrival}`"), F.lit(PURGE_PARTS))
+    r = increment.withColumn("__part", part.cast("int")).alias("r")
     cond = (
         key_condition(spec, "r", "b")
+        & (F.col("r.__part") == F.col("b.__b_part"))
         & (effective_time(spec, "r") <= F.col("b.__b_eff"))
         & (F.coalesce(seq_number(spec, "r"), F.lit(0).cast("decimal(38,0)")) < F.col("b.__b_seq"))
     )
-    return r.join(frontier, cond, "left_anti")
+    return r.join(frontier, cond, "left_anti").drop("__part")
