@@ -131,6 +131,18 @@ def test_widespread_lines_keep_their_first_place(docs):
     assert line_dedup.remove_widespread_lines(docs, min_sites=4).where("text LIKE 'shared%'").count() == 2
 
 
+def test_long_passages_on_two_sites_keep_their_first_place(spark):
+    def passage(name: str, words: int) -> str:
+        return " ".join(f"{name}{i}" for i in range(words))
+
+    signs = "".join(chr(0x4E00 + i) for i in range(101))  # made up: 51 words of a script without blanks
+    copied, short, local = passage("copied", 51), passage("short", 50), passage("local", 60)
+    rows = [(1, f"{copied}\n{short}\n{local}\n{signs}", "a"), (2, f"own\n{copied}\n{short}\n{signs}", "b"), (3, f"{local}\n{signs[:100]}", "a"),
+            (4, signs[:100], "b")]
+    cleaned = line_dedup.remove_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r["doc_id"]: r["text"] for r in cleaned.collect()} == {1: rows[0][1], 2: f"own\n{short}", 3: rows[2][1], 4: rows[3][1]}
+
+
 def test_disguised_words_are_restored():
     words = ["idiot", "stupid", "letter", "order", "sister"] * 20  # invented counts of a tiny corpus
     counts = defaultdict(int)
