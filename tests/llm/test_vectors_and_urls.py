@@ -77,3 +77,12 @@ def test_url_parts_rules_and_model(spark):
     assert [found[i]["allowed"] for i in (0, 1, 2, 4)] == [True, False, True, False]
     assert found[130]["allowed"] and not found[131]["allowed"] and found[130]["score"] > 0 > found[131]["score"]
     assert len(found) == len(urls) and url_filter.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_url_model_reads_queries_and_urls_without_scheme(spark):
+    urls = [f"http://site{i}.com/?topic=garden{i}" for i in range(60)] + [f"http://site{i}.net/?topic=casino{i}" for i in range(60)]
+    urls += ["HTTP://Other.org/?topic=garden", "http://other.org/?topic=casino", "http://other.org/#casino", "/?topic=garden", "/?topic=casino"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    found = {r["id"]: r for r in url_filter.judge_urls(pages, [url_filter.UrlRule("com/", True), url_filter.UrlRule("net/", False)]).collect()}
+    assert [found[i]["allowed"] for i in range(120, 125)] == [True, False, False, True, False]
+    assert (found[120]["host"], found[120]["path"], found[124]["host"], found[124]["path"]) == ("other.org", "/", "", "")

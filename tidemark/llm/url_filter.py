@@ -51,6 +51,15 @@ def _after_scheme(url: Column) -> Column:
     return F.when(at > 0, F.substring(url, at + 3, F.length(url))).otherwise("")
 
 
+def _model_text(url: Column) -> Column:
+    """The whole URL as the models read it: scheme and host in lower case, every digit as 0; empty for null."""
+    at = F.instr(url, "://")
+    head = F.when(at > 0, at + 2 + F.length(url_host(url))).otherwise(0)
+    text = F.concat(F.translate(F.substring(url, F.lit(1), head), string.ascii_uppercase, string.ascii_lowercase),
+                    F.substring(url, head + 1, F.length(url)))
+    return F.regexp_replace(F.coalesce(text, F.lit("")), "[0-9]", "0")
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], id_col: str = "page_id", url_col: str = "url",
                context: int = 4, false_rejects: float = 0.01) -> DataFrame:
     """Judge every URL by the longest rule that fits it, else by the character models.
@@ -59,18 +68,18 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], id_col: str = "page_i
     ``rule`` is null where the models decided, and ``score`` (accepted minus
     rejected mean log-likelihood per character) is null where a rule did. The
     models keep all but ``false_rejects`` of held-out accepted URLs, and never
-    block a URL that looks more like the accepted ones. Digits count as one
-    character. Null URLs and those without ``://`` have an empty host and path.
+    block a URL that looks more like the accepted ones. They read the whole URL,
+    query and fragment included; digits count as one character. Null URLs and those without ``://`` have an empty host and path.
     Without accepted or without blocked URLs, that model is uniform. Other
     columns are ignored; an empty table gives an empty result.
     """
-    parts = pages.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
+    parts = pages.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"),
+                         _model_text(F.col(url_col)).alias("text"))
     rule = allow = F.lit(None)
     for one in sorted(rules, key=lambda r: len(r.prefix)):  # the last, longest one is asked first
         fits = one.fits(F.col("host"), F.col("path"))
         rule, allow = F.when(fits, one.prefix).otherwise(rule), F.when(fits, one.allow).otherwise(allow)
-    judged = parts.withColumns({"rule": rule.cast("string"), "by_rule": allow.cast("boolean"), "text": F.regexp_replace(
-        F.concat("host", "path"), "[0-9]", "0")})
+    judged = parts.withColumns({"rule": rule.cast("string"), "by_rule": allow.cast("boolean")})
     texts = materialize(judged.groupBy("text").agg(F.count_if("by_rule").alias("accepted"), F.count_if(~F.col("by_rule")).alias("rejected")),
                         "url-texts")
     scores = materialize(score_texts(texts, context), "url-scores")
