@@ -156,6 +156,21 @@ def test_disguised_words_are_restored():
     assert "idiot" in restorer.words("such an i d i o t here")
 
 
+def test_disguised_words_beside_punctuation_are_restored():
+    counts = defaultdict(int)
+    for word in ["idiot", "ass", "stupid", "letter"] * 20:  # invented counts of a tiny corpus
+        marked = f"^^{word}^"
+        for i in range(len(marked) - 2):
+            counts[marked[i:i + 3]] += 1
+    restorer = toxicity.Restorer(toxicity.CharacterModel(dict(counts)))
+    for text in ("you i d i o t. next", '"i d i o t" a', "(i d i o t), so", "i-d-i-o-t!", "(1d10t)"):
+        assert "idiot" in restorer.words(text), text
+    for text in ("an a s s.", "a$$", "a$$!", "@$$", "4$$,", "'a $ $'"):  # made up
+        assert "ass" in restorer.words(text), text
+    assert [restorer.word(w) for w in ("$100", "$5-$10!", "100€", "2+2=4", "!!!", "letter|", "(letter", "letter+")] == [""] * 5 + ["letter"] * 3
+    assert restorer.words("4.5.5 it's") == {"its"}
+
+
 def _labelled(spark):
     """Invented texts: toxic ones hold an insult, poor ones shout; ids under 300 are for fitting."""
     rng = np.random.default_rng(1)

@@ -27,8 +27,10 @@ LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l"}
 #: Signs that may stand between the letters of a word.
 FILLERS = ".-_*'~,:/\\#"
-#: Four or more single characters with blanks or fillers between them.
-SPACED = re.compile(r"(?<!\S)\w(?:[ .\-_*]{1,2}[\w@$!|+]){3,}(?!\S)")
+#: Three or more single characters with blanks or fillers between them, perhaps in quotes or brackets or before punctuation.
+SPACED = re.compile(r"""(?<![^\s"'(\[{<“«‘„¿¡*])(?<!\w')[\w@$](?:[ .\-_*]{1,2}[\w@$!|+]){2,}(?![\w@$|+])""")
+#: Numbers and amounts, among tokens without letters: currency signs stand alone, as in $5-$10.
+NUMBER = re.compile(r"(?:[$€£]?+[^@!$€£]++[$€£]?+)++")
 REPEATED = re.compile(r"(.)\1\1")
 EDGE = "^"
 #: Letters the character model tells apart; rarer ones count as one.
@@ -70,6 +72,8 @@ def lattice(token: str) -> list[tuple[str, ...]]:
         letters = LOOKALIKES.get(sign, sign if sign.isalpha() else "")
         if not letters:
             out.append(("",))
+        elif sign == "(" and not at or sign in "+|" and end == len(token):  # may just be punctuation
+            out += [(*letters, "")] * (end - at)
         elif end - at > 2:  # drawn out: once or twice
             out.append(tuple(x * n for x in letters for n in (1, 2)))
         else:
@@ -109,20 +113,24 @@ class Restorer:
         self.model = model
 
     def word(self, token: str) -> str:
-        """The word a lower-case token stands for; empty if it has no letters."""
+        """The word a lower-case token stands for; empty for numbers and punctuation."""
         if token.isalpha() and not REPEATED.search(token):
             return token
+        ended = token.rstrip("!?.,;:)\"'")
         if not any(c.isalpha() for c in token):
-            return ""
-        bare = token.lstrip(FILLERS + "\"([{<“«¿¡").rstrip(FILLERS + "!?;\"()[]{}<>|%&=+^`“”«»…$@")
+            written = len(LOOKALIKES.keys() & set(ended)) > 1 and not NUMBER.fullmatch(ended)
+            return likeliest_word(ended, self.model) if written else ""
+        bare = token.lstrip(FILLERS + "\"([{<“«¿¡").rstrip(FILLERS + "!?;\"()[]{}<>%&=^`“”«»…")
         if bare.isalpha() and not REPEATED.search(bare):
             return bare
-        return likeliest_word(token.rstrip("!?.,;:)\"'"), self.model)
+        return likeliest_word(ended, self.model)
 
     def spaced(self, text: str) -> Iterator[str]:
         """The words written with their letters apart in a lower-case text."""
         for run in SPACED.findall(text):
-            yield from likeliest_word(re.sub(r"[ .\-_*]", "", run), self.model, may_break=True).split()
+            signs = re.sub(r"[ .\-_*]", "", run)
+            if len(signs) > 3 or not signs.isdigit():  # three digits are a date or version
+                yield from likeliest_word(signs, self.model, may_break=True).split()
 
     def words(self, text: str | None) -> set[str]:
         """The distinct words of a text, disguised ones restored."""
