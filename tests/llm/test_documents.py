@@ -171,6 +171,15 @@ def test_disguised_words_beside_punctuation_are_restored():
     assert restorer.words("4.5.5 it's") == {"its"}
 
 
+def test_letter_sequences_cover_all_scripts(spark):
+    signs = [chr(0x4E00 + i) * 2 for i in range(200)] + [chr(0x20000)]
+    words = signs * 3 + ["λόγος", "слово", "word"]
+    counts = toxicity.letter_sequences(spark.createDataFrame([(" ".join(words),)], "text string"))
+    assert sum(counts.values()) == sum(len(w) + 1 for w in words)
+    assert counts["^^λ"] == counts["ово"] == counts["rd^"] == 1 and counts["^**"] == 3 * 72
+    assert len({gram[2] for gram in counts}) == 128 + 5 + 4 + 4 + 2  # with the rare letters and the edge
+
+
 def _labelled(spark):
     """Invented texts: toxic ones hold an insult, poor ones shout; ids under 300 are for fitting."""
     rng = np.random.default_rng(1)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -33,8 +34,9 @@ SPACED = re.compile(r"""(?<![^\s"'(\[{<“«‘„¿¡*])(?<!\w')[\w@$](?:[ .\-_
 NUMBER = re.compile(r"(?:[$€£]?+[^@!$€£]++[$€£]?+)++")
 REPEATED = re.compile(r"(.)\1\1")
 EDGE = "^"
-#: Letters the character model tells apart; rarer ones count as one.
+#: Letters of each script that the character model tells apart; all rarer ones count as one, ``RARE``.
 MODEL_LETTERS = 128
+RARE = "*"
 #: Words a worker remembers before it starts afresh.
 CACHE_WORDS = 1_000_000
 #: Lengths of the word beginnings that count as features, so that inflected forms share evidence.
@@ -56,9 +58,13 @@ class CharacterModel:
         for gram, n in counts.items():
             self.singles[gram[2]] += n
 
+    def known(self, letter: str) -> str:
+        """The letter as the model counts it."""
+        return letter if letter in self.singles else RARE
+
     def cost(self, before: str, letter: str) -> float:
         """The negative log-probability of a letter after two others."""
-        single = (self.singles[letter] + 0.1) / (self.total + 0.1 * MODEL_LETTERS)
+        single = (self.singles[letter] + 0.1) / (self.total + 0.1 * max(len(self.singles), MODEL_LETTERS))
         return -math.log((self.counts.get(before + letter, 0) + 2 * single) / (self.pairs[before] + 2))
 
 
@@ -93,7 +99,7 @@ def likeliest_word(token: str, model: CharacterModel, may_break: bool = False) -
         for before, (cost, word) in paths.items():
             for option in options:
                 state, total = before, cost
-                for letter in option:
+                for letter in map(model.known, option):
                     total += model.cost(state, letter)
                     state = state[1] + letter
                 ends = [(state, total, word + option)]
@@ -193,7 +199,8 @@ class ToxicityModel:
 def letter_sequences(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
     """How often each three letters follow each other in the words of all documents.
 
-    The result is bounded by the alphabet: the cube of ``MODEL_LETTERS``.
+    Letters beyond the ``MODEL_LETTERS`` commonest of their script are counted
+    as ``RARE``, so the result is bounded by the scripts, not by the corpus.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,9 +225,16 @@ def letter_sequences(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
 
     found = materialize(docs.select(text_col).mapInArrow(count, "gram string, n bigint").groupBy("gram").agg(F.sum("n").alias("n")),
                         "letter-sequences")
-    letters = found.groupBy(F.right("gram", F.lit(1)).alias("letter")).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "letter")
-    common = "".join(r["letter"] for r in letters.limit(MODEL_LETTERS).collect())
-    return {r["gram"]: r["n"] for r in found.where(F.translate("gram", common + EDGE, "") == "").collect()} if common else {}
+    letters = found.groupBy(F.right("gram", F.lit(1)).alias("letter")).agg(F.sum("n").alias("n")).where(F.col("letter") != EDGE)
+    scripts: Counter[str] = Counter()
+    rare = []
+    for row in letters.orderBy(F.desc("n"), "letter").collect():  # at most every letter there is
+        script = unicodedata.name(row["letter"], "").partition(" ")[0]
+        scripts[script] += 1
+        if scripts[script] > MODEL_LETTERS:
+            rare.append(row["letter"])
+    merged = F.translate("gram", "".join(rare), RARE * len(rare)).alias("gram")
+    return {r["gram"]: r["n"] for r in found.groupBy(merged).agg(F.sum("n").alias("n")).collect()}
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text",
