@@ -56,6 +56,15 @@ def test_nearest_recall_and_ties(spark, rows):
     assert 1000 not in by_query and set(by_query) == {i for i in ids if i % 20 == 0}
 
 
+def test_nearest_tells_apart_near_copies_and_takes_any_id(spark):
+    # Angles whose cosines are equal in single precision, on ids from -20 on.
+    angles = np.random.default_rng(2).permutation(np.arange(1, 31)) * 2e-6
+    copies = [(i - 20, [float(np.cos(a)), float(np.sin(a))]) for i, a in enumerate(angles)]
+    table = spark.createDataFrame([*copies, (1000, [1.0, 0.0])], "vec_id long, embedding array<double>")
+    found = ann.nearest(ann.build_index(table), table.where("vec_id = 1000")).orderBy("rank").collect()
+    assert [r["id"] for r in found] == [int(i) - 20 for i in np.argsort(angles)[:5]]
+
+
 def test_empty_vector_tables(spark, rows):
     none = _table(spark, rows).limit(0)
     assert embedding_dedup.near_duplicate_vectors(none).count() == 0

@@ -26,6 +26,8 @@ from tidemark.llm.vectors import matrix, unit, usable_vector
 SEED_NODES = 128
 #: Candidates taken up in one step of a search for each query.
 STEP = 4
+#: Queries whose candidates are scored at once in double precision.
+SCORE_ROWS = 64
 
 
 @dataclass
@@ -175,15 +177,16 @@ def build_index(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "e
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
         rows = np.stack(shard["vector"].to_numpy()).astype("<f8")
-        ids = np.full((len(rows), ids_per_vector), -1, "<i8")
+        ids = np.zeros((len(rows), ids_per_vector), "<i8")
         for row, own in enumerate(shard["ids"]):
             ids[row, :len(own)] = own
         graph = build_graph(unit(rows), links)
-        return pd.DataFrame({"shard": [int(shard["shard"].iloc[0])], "size": [rows.shape[1]], "ids": [ids.tobytes()], "vectors": [rows.tobytes()],
+        return pd.DataFrame({"shard": [int(shard["shard"].iloc[0])], "size": [rows.shape[1]], "ids": [ids.tobytes()],
+                             "n_ids": [shard["ids"].str.len().to_numpy("<i4").tobytes()], "vectors": [rows.tobytes()],
                              "layers": [[layer.astype("<i4").tobytes() for layer in graph.layers]]})
 
     dealt = nodes.withColumn("size", F.size("vector")).withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int"))
-    built = dealt.groupBy("shard", "size").applyInPandas(build, "shard int, size int, ids binary, vectors binary, layers array<binary>")
+    built = dealt.groupBy("shard", "size").applyInPandas(build, "shard int, size int, ids binary, n_ids binary, vectors binary, layers array<binary>")
     return materialize(built, "ann-index")
 
 
@@ -215,17 +218,25 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec
             for row in batch.to_pylist():
                 raw = np.frombuffer(row["vectors"], "<f8").reshape(-1, row["size"])
                 ids = np.frombuffer(row["ids"], "<i8").reshape(len(raw), -1)
+                filled = np.arange(ids.shape[1]) < np.frombuffer(row["n_ids"], "<i4")[:, None]
                 layers = [np.frombuffer(x, "<i4").reshape(-1, links * (1 if i else 2)) for i, x in enumerate(row["layers"])]
                 asked_ids = np.frombuffer(row["query_ids"], "<i8")
                 asked_for = np.frombuffer(row["queries"], "<f8").reshape(len(asked_ids), -1)
-                found = search_graph(Graph(unit(raw).astype(np.float32), layers), unit(asked_for), width)[:, :2 * k + 2]
-                lengths = np.linalg.norm(asked_for, axis=1)[:, None] * np.linalg.norm(raw[found], axis=2)
-                score = np.einsum("qd,qfd->qf", asked_for, raw[found]) / lengths
-                own = ids[found]
-                valid = (own >= 0) & (own != asked_ids[:, None, None]) & (found >= 0)[:, :, None]
-                q, f, i = np.nonzero(valid)
-                yield pa.RecordBatch.from_arrays([pa.array(asked_ids[q]), pa.array(q.astype(np.int64)), pa.array(own[q, f, i]), pa.array(score[q, f])],
-                                                 ["query_id", "number", "id", "score"])
+                found = search_graph(Graph(unit(raw).astype(np.float32), layers), unit(asked_for), width)
+                for at in range(0, len(found), SCORE_ROWS):
+                    near, vectors, own_ids = (x[at:at + SCORE_ROWS] for x in (found, asked_for, asked_ids))
+                    lengths = np.linalg.norm(vectors, axis=1)[:, None] * np.linalg.norm(raw, axis=1)[near]
+                    score = np.einsum("qd,qfd->qf", vectors, raw[near]) / lengths
+                    q, f, i = np.nonzero(filled[near] & (ids[near] != own_ids[:, None, None]) & (near >= 0)[:, :, None])
+                    answer, value = ids[near[q, f], i], score[q, f]
+                    order = np.lexsort((answer, -value, q))
+                    q, answer, value = q[order], answer[order], value[order]
+                    new = np.ones(len(q), bool)  # an id may have several vectors that score alike
+                    new[1:] = (q[1:] != q[:-1]) | (answer[1:] != answer[:-1]) | (value[1:] != value[:-1])
+                    q, answer, value = q[new], answer[new], value[new]
+                    best = np.arange(len(q)) - np.searchsorted(q, q) < k
+                    yield pa.RecordBatch.from_arrays([pa.array(own_ids[q[best]]), pa.array(answer[best]), pa.array(value[best])],
+                                                     ["query_id", "id", "score"])
 
     blocks = asked.withColumn("size", F.size("vector")).mapInArrow(pack, "size int, query_ids binary, queries binary")
     # Shards are dealt to as many groups as there are tasks, and every group gets the queries once.
@@ -234,6 +245,6 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec
     sent = materialize(blocks, "ann-queries").withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     dealt = index.withColumn("group", F.col("shard") % groups)
     pairs = sent.repartition(tasks, "group").join(dealt.repartition(tasks, "group"), ["group", "size"]).drop("group", "shard")
-    found = pairs.mapInArrow(search, "query_id bigint, number bigint, id bigint, score double")
+    found = pairs.mapInArrow(search, "query_id bigint, id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.select("query_id", "id", "score").distinct().withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
