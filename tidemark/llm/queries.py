@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import ann, embedding_dedup, line_dedup, packing, piece_codec, quality, simhash, token_files, toxicity, url_filter
+from tidemark.llm import (ann, embedding_dedup, importance, line_dedup, packing, piece_codec, quality, simhash, token_counts, token_files,
+                          toxicity, url_filter)
 from tidemark.sources.versioned import new_work_dir
 
 
@@ -92,3 +93,19 @@ def piece_codec_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids, as a count and checksum, and whether they decode to the same text."""
     coded = piece_codec.encode_pieces(_table(spark, folder, "documents"))
     return coded.select(F.col("id").alias("doc_id"), "n_tokens", F.crc32("ids").alias("ids_crc32"), "exact")
+
+
+def draw_documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's resemblance to the benchmark texts, and the rank of the twentieth that is drawn by it."""
+    drawn = importance.draw_like_target(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return drawn.withColumnRenamed("id", "doc_id")
+
+
+#: Tokens a document may have to be used whole.
+TOKEN_LIMIT = 512
+
+
+def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's bytes and tokens, and whether it exceeds the token limit."""
+    counted = token_counts.count_tokens(_table(spark, folder, "documents"))
+    return counted.withColumnRenamed("id", "doc_id").withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
