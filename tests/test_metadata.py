@@ -99,3 +99,23 @@ def test_validate_params(spark):
         "t2": (["x"], ["x"], "no_metadata"),
         "w": (["id", "nope"], ["nope"], "unknown_key"),
     }
+
+
+def test_column_history_compares_neighbouring_documents(spark):
+    def col(name, ordinal, key=0):
+        return {"name": name, "ordinal": ordinal, "primaryKeyPos": key}
+
+    docs = _docs(spark, [
+        ("t", "change", "20240102", "b.dfm", _doc([col("ID", 1, 1), col("name", 3), col("Extra", 2), col("gone", None)])),
+        ("t", "change", "20240101", "z.dfm", "{not json"),
+        ("t", "full", None, "a.dfm", _doc([col("id", 1, 1), col("Name", 2), col("gone", None)])),
+        ("t", "change", "20240103", "a.dfm", _doc([col("id", 1, 2), col("NAME", 3), col("extra", 5), col("extra", 2, None), col("extra", 2)])),
+        ("t", "change", "20240104", "a.dfm", _doc([col("id", 1, 2), col("name", 3), col("extra", 2), col("gone", None)])),
+        ("u", "full", None, "a.dfm", _doc([col("only", 1)])),
+    ])
+    got = sorted(tuple(r)[1:] for r in md.column_history(docs).collect())
+    assert got == sorted([
+        ("/p/0", "20240102", "name", "changed", 2, 3, 0, 0), ("/p/0", "20240102", "extra", "added", None, 2, None, 0),
+        ("/p/3", "20240103", "id", "changed", 1, 1, 1, 2), ("/p/3", "20240103", "gone", "removed", None, None, 0, None),
+        ("/p/4", "20240104", "gone", "added", None, None, None, 0)])
+    assert md.column_history(docs.limit(0)).count() == 0

@@ -11,6 +11,7 @@ from tests.oracle import assert_same, duck
 CASES = [
     (lake_jobs.latest_dfm_per_table, lake_sql.LATEST_METADATA_FILES_SQL),
     (lake_jobs.flatten_dfm_columns, lake_sql.FLAT_METADATA_COLUMNS_SQL),
+    (lake_jobs.source_schema_history, lake_sql.SCHEMA_HISTORY_SQL),
     (lake_jobs.current_column_metadata, lake_sql.CURRENT_METADATA_COLUMNS_SQL),
     (lake_jobs.align_column_ordinals, lake_sql.ALIGNED_COLUMNS_SQL),
     (lake_jobs.key_bit_positions, lake_sql.KEY_POSITIONS_SQL),
@@ -39,6 +40,7 @@ CASES = [
     (reports.column_change_frequency, report_sql.COLUMN_CHANGE_COUNTS_SQL),
     (reports.reconcile_target_with_log, report_sql.RECONCILED_KEYS_SQL),
     (reports.changed_rows_feed, report_sql.CHANGED_KEYS_SQL),
+    (reports.account_changes_with_holder, report_sql.ACCOUNT_CHANGES_WITH_HOLDER_SQL),
     (accounts.refresh_run_summary, report_sql.REFRESH_SUMMARY_SQL),
     (accounts.refresh_accounts_seq_tiebreak, account_sql.REFRESHED_ACCOUNTS_SEQ_TIEBREAK_SQL),
     (accounts.refresh_accounts_lookback_watermark, account_sql.REFRESHED_ACCOUNTS_LOOKBACK_SQL),

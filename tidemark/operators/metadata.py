@@ -7,7 +7,7 @@ Every operator works on all tables of a lake at once (rows carry a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 METADATA_SUFFIX = ".dfm"
@@ -200,3 +200,46 @@ def metadata_coverage_report(manifest: DataFrame, docs: DataFrame) -> DataFrame:
             "source", "has_document",
         )
     )
+
+
+def column_history(docs: DataFrame) -> DataFrame:
+    """How each table's source columns changed from one metadata document to the next.
+
+    A table's documents are taken in the order full load before changes,
+    partition, file name, path; those without columns are left out. One row per
+    column that the later document adds, no longer has (``removed``) or lists
+    with another ordinal or key position (``changed``, NULL equal to NULL). A
+    name that a document lists twice counts with its smallest ordinal, then
+    smallest key position.
+
+    Each column's entries are compared along one window per column, so a
+    document is never joined with its predecessor.
+    """
+    place = F.struct(F.coalesce("ordinal", F.lit(2**63 - 1)).alias("o"), F.coalesce("primary_key_pos", F.lit(2**63 - 1)).alias("k"),
+                     "ordinal", "primary_key_pos")
+    listed = flatten_column_metadata(docs).groupBy("table_id", "file_path", "col_name").agg(F.min(place).alias("at")).select(
+        "table_id", "file_path", "col_name", "at.ordinal", "at.primary_key_pos")
+    in_order = Window.partitionBy("table_id").orderBy(F.col("kind") != "full", F.asc_nulls_first("partition"), "file_name", "file_path")
+    numbered = docs.join(listed.select("file_path").distinct(), "file_path", "left_semi").select(
+        "table_id", "file_path", "partition", F.row_number().over(in_order).alias("n"), F.lead("file_path").over(in_order).alias("next_path"),
+        F.lead("partition").over(in_order).alias("next_partition"))
+
+    along = Window.partitionBy("table_id", "col_name").orderBy("n")
+    here, before = F.struct("ordinal", "primary_key_pos"), F.lag(F.struct("n", "ordinal", "primary_key_pos")).over(along)
+    rows = listed.join(numbered, ["table_id", "file_path"]).withColumns(
+        {"here": here, "before": before, "next": F.lead("n").over(along)})
+    follows = F.coalesce(F.col("before.n") == F.col("n") - 1, F.lit(False))
+    same = F.col("before.ordinal").eqNullSafe(F.col("ordinal")) & F.col("before.primary_key_pos").eqNullSafe(F.col("primary_key_pos"))
+
+    def change(name: str, path: str, partition: str, old: Column, new: Column) -> Column:
+        return F.struct(F.col(path).alias("file_path"), F.col(partition).alias("partition"), F.lit(name).alias("change"),
+                        old["ordinal"].alias("old_ordinal"), new["ordinal"].alias("new_ordinal"),
+                        old["primary_key_pos"].alias("old_key_pos"), new["primary_key_pos"].alias("new_key_pos"))
+
+    none = F.lit(None).cast("struct<ordinal: bigint, primary_key_pos: bigint>")
+    arrived = F.when(follows & ~same, change("changed", "file_path", "partition", F.col("before"), F.col("here"))).when(
+        ~follows & (F.col("n") > 1), change("added", "file_path", "partition", none, F.col("here")))
+    left = F.when(F.col("next_path").isNotNull() & ~F.coalesce(F.col("next") == F.col("n") + 1, F.lit(False)),
+                  change("removed", "next_path", "next_partition", F.col("here"), none))
+    return rows.select("table_id", "col_name", F.inline(F.array_compact(F.array(arrived, left)))).select(
+        "table_id", "file_path", "partition", "col_name", "change", "old_ordinal", "new_ordinal", "old_key_pos", "new_key_pos")

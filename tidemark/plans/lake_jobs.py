@@ -24,6 +24,12 @@ def flatten_dfm_columns(spark: SparkSession, root: str) -> DataFrame:
     return md.flatten_column_metadata(Lake(spark, root).docs)
 
 
+def source_schema_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each table's source columns appeared, vanished, moved or changed key
+    position; a moved ordinal changes what the change masks mean."""
+    return md.column_history(Lake(spark, root).docs)
+
+
 def current_column_metadata(spark: SparkSession, root: str) -> DataFrame:
     """Each table's current columns, from its newest metadata document."""
     lake = Lake(spark, root)

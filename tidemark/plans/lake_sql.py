@@ -142,3 +142,23 @@ WHERE t.table_name IN ('acct_ods', 'party_ods') AND t.n <> 'data_entrada_silver_
                                                          ELSE 'party_changes' END
                     AND l.n = t.n)
 """
+
+SCHEMA_HISTORY_SQL = f"""
+WITH {_BOTH}, listed AS (
+  SELECT file_path, col_name, ordinal, primary_key_pos FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_path, col_name ORDER BY ordinal NULLS LAST, primary_key_pos NULLS LAST) AS r FROM flat_cols)
+  WHERE r = 1
+), numbered AS (
+  SELECT table_id, file_path, partition, row_number() OVER (
+    PARTITION BY table_id ORDER BY kind <> 'full', partition NULLS FIRST, file_name, file_path) AS n
+  FROM dfm_docs WHERE file_path IN (SELECT file_path FROM listed)
+), pairs AS (
+  SELECT b.table_id, b.file_path, b.partition, a.file_path AS old_path FROM numbered a JOIN numbered b ON a.table_id = b.table_id AND b.n = a.n + 1
+), old AS (SELECT p.file_path AS doc, l.* FROM pairs p JOIN listed l ON l.file_path = p.old_path),
+new AS (SELECT p.file_path AS doc, l.* FROM pairs p JOIN listed l ON l.file_path = p.file_path)
+SELECT p.table_id, p.file_path, p.partition, coalesce(old.col_name, new.col_name) AS col_name,
+       CASE WHEN old.doc IS NULL THEN 'added' WHEN new.doc IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       old.ordinal AS old_ordinal, new.ordinal AS new_ordinal, old.primary_key_pos AS old_key_pos, new.primary_key_pos AS new_key_pos
+FROM old FULL JOIN new ON old.doc = new.doc AND old.col_name = new.col_name JOIN pairs p ON p.file_path = coalesce(old.doc, new.doc)
+WHERE old.doc IS NULL OR new.doc IS NULL OR old.ordinal IS DISTINCT FROM new.ordinal OR old.primary_key_pos IS DISTINCT FROM new.primary_key_pos
+"""

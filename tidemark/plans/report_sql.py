@@ -275,3 +275,18 @@ SELECT (SELECT count(*) FROM inc) AS increment_rows,
        (SELECT count(*) FROM res) AS result_rows,
        (SELECT count(*) FROM res WHERE header__change_oper = 'D') AS tombstone_rows
 """
+
+ACCOUNT_CHANGES_WITH_HOLDER_SQL = """
+SELECT c.branch_id, c.account_no, c.header__change_seq, c.header__change_oper,
+       coalesce(c.header__timestamp, c.data_carga_utc) AS effective_time, c.holder_party_id,
+       i.holder_change_seq, i.party_type, i.full_name, i.city
+FROM acct_changes c LEFT JOIN LATERAL (
+  SELECT CASE WHEN there THEN header__change_seq END AS holder_change_seq, CASE WHEN there THEN party_type END AS party_type,
+         CASE WHEN there THEN full_name END AS full_name, CASE WHEN there THEN city END AS city
+  FROM (SELECT *, header__change_oper IN ('I', 'U') AS there FROM party_changes) p
+  WHERE p.header__change_oper IN ('I', 'U', 'D', 'B') AND p.party_id = c.holder_party_id
+    AND coalesce(p.header__timestamp, p.data_carga_utc) <= coalesce(c.header__timestamp, c.data_carga_utc)
+  ORDER BY coalesce(p.header__timestamp, p.data_carga_utc) DESC, TRY_CAST(p.header__change_seq AS HUGEINT) DESC NULLS LAST
+  LIMIT 1) i ON true
+WHERE c.header__change_oper IN ('I', 'U')
+"""

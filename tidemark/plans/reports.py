@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.changes import effective_time
+from tidemark.functions.changes import effective_time, seq_number
 from tidemark.functions.masks import any_bit_set, decode_mask
 from tidemark.operators import audit, history, monitoring
+from tidemark.operators.asof import as_of_join
 from tidemark.operators.increment import filter_increment, read_watermark, ts_literal
 from tidemark.operators.keychange import batch_relative_key_bits, fixed_key_bits, mask_width
 from tidemark.operators.metadata import current_column_metadata
@@ -221,3 +222,21 @@ def column_change_frequency(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.column_change_counts(lake.log(ACCOUNT), cols, ACCOUNT.spec())
 
 
+
+
+def account_changes_with_holder(spark: SparkSession, root: str) -> DataFrame:
+    """Every account insert and update with its holder's details as they stood at that time, not as they are today.
+
+    A holder that had been deleted or renumbered by then, or that had no image
+    yet, gives NULLs. Arrival times play no part.
+    """
+    lake, spec = Lake(spark, root), ACCOUNT.spec()
+    changes = lake.log(ACCOUNT).where(F.col(spec.oper).isin("I", "U")).select(
+        "branch_id", "account_no", spec.seq, spec.oper, effective_time(spec).alias("effective_time"), "holder_party_id")
+    parties = lake.log(PARTY).where(F.col(spec.oper).isin("I", "U", "D", "B")).select(
+        "party_id", effective_time(spec).alias("eff"), seq_number(spec).alias("seq_no"), F.col(spec.seq).alias("holder_change_seq"),
+        F.col(spec.oper).alias("oper"), "party_type", "full_name", "city")
+    found = as_of_join(changes, parties, {"holder_party_id": "party_id"}, F.col("effective_time"), F.col("eff"), [F.col("seq_no")])
+    there = F.col("image.oper").isin("I", "U")
+    return found.select(*changes.columns, *(F.when(there, F.col(f"image.{c}")).alias(c) for c in (
+        "holder_change_seq", "party_type", "full_name", "city")))
