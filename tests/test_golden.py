@@ -83,12 +83,3 @@ def test_bootstrap_without_target(spark):
     assert 4 not in got and 7 not in got and 70 not in got
     assert got[700] == "f" and got[40] == "c" and got[8] == "g"
     assert plan.result.columns[-1] == "data_entrada_silver_utc"
-
-
-def test_touched_key_merge_equals_full_merge(spark):
-    spec = ChangeSpec(keys=("id",))
-    plan = RefreshPlan(golden_target(spark), log_rows(spark, GOLDEN_LOG), spec, t(70), META)
-    assert sorted(map(repr, plan.result_touched.collect())) == sorted(map(repr, plan.result.collect()))
-    safe = RefreshPlan(golden_target(spark), log_rows(spark, GOLDEN_LOG),
-                       ChangeSpec(keys=("id",), null_safe_keys=True), t(70), META)
-    assert sorted(map(repr, safe.result_touched.collect())) == sorted(map(repr, safe.result.collect()))

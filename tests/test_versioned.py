@@ -7,11 +7,12 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.plans.catalog import ACCOUNT, Lake
 from tidemark.plans.job import RunStopped, run_refresh
 from tidemark.plans.keys import key_metadata_for_keys
-from tidemark.sources.versioned import VersionedTable, compact_table
+from tidemark.sources.versioned import VersionedTable, compact_by_size, compact_table
 
 RUN = dt.datetime(2026, 7, 1)
 
@@ -86,11 +87,21 @@ def test_compaction_keeps_rows(spark, sf001):
     assert os.path.isdir(table.root)
 
 
-def test_touched_key_split_gives_the_same_table(spark, sf001):
+def test_a_refresh_leaves_small_tables_in_one_file(spark, sf001):
     lake = Lake(spark, sf001)
     spec = ACCOUNT.spec()
     log = lake.log(ACCOUNT)
     meta = key_metadata_for_keys(lake, ACCOUNT, spec.keys, log.columns)
-    split = run_refresh(_table(spark, lake), log, spec, RUN, meta, split_min_bytes=0)
-    whole = run_refresh(_table(spark, lake), log, spec, RUN, meta, split_min_bytes=1 << 60)
-    assert sorted(map(repr, split.state.collect())) == sorted(map(repr, whole.state.collect()))
+    table = _table(spark, lake)
+    run_refresh(table, log, spec, RUN, meta)
+    assert table.file_count() == 1
+
+
+def test_files_are_merged_when_less_than_half_full(spark):
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="tidemark-table-"))
+    rows = spark.range(40_000).withColumn("text", F.sha2(F.col("id").cast("string"), 256)).repartition(12)
+    table.publish(rows)
+    size = table.data_bytes()
+    assert compact_by_size(table, size // 8) == table.latest_commit() and table.file_count() == 12
+    compact_by_size(table, size // 4)
+    assert 4 <= table.file_count() <= 5 and table.read().count() == 40_000

@@ -40,11 +40,3 @@ def key_condition(spec: ChangeSpec, left: str, right: str, null_safe: bool | Non
         term = lc.eqNullSafe(rc) if safe else (lc == rc)
         cond = term if cond is None else (cond & term)
     return cond
-
-
-def keys_null_safe_equal(spec: ChangeSpec, left: str, right: str) -> Column:
-    return key_condition(spec, left, right, null_safe=True)
-
-
-def select_columns(df: DataFrame, names: list[str]) -> DataFrame:
-    return df.select(*[F.col(f"`{n}`") for n in names])

@@ -60,11 +60,6 @@ def stamp_arrival(df: DataFrame, spec: ChangeSpec, run_ts: dt.datetime | str) ->
     return df.withColumn(spec.target_arrival, ts_literal(run_ts))
 
 
-def filter_operations(df: DataFrame, ops: Iterable[str], spec: ChangeSpec) -> DataFrame:
-    """Rows whose operation code is exactly one of ``ops``; NULL and unknown codes drop out."""
-    return df.where(F.col(spec.oper).isin(list(ops)))
-
-
 def profile_increment(increment: DataFrame, key_bits: Iterable[int], spec: ChangeSpec) -> DataFrame:
     """One aggregate: rows, non-delete rows and key-change rows of the increment."""
     oper = F.col(spec.oper)

@@ -126,25 +126,3 @@ def merge_changes(target: DataFrame, earliest_before: DataFrame, latest: DataFra
     keys can be NULL.
     """
     return merge_outcome(target, earliest_before, latest, spec, run_ts).drop(OUTCOME)
-
-
-def merge_changes_touched(target: DataFrame, earliest_before: DataFrame, latest: DataFrame,
-                          spec: ChangeSpec, run_ts: dt.datetime | str) -> DataFrame:
-    """The fused merge, shuffling only target rows whose key the increment touches.
-
-    Only keys with a latest change or an earliest before image can be
-    deleted, replaced or inserted, so target rows of other keys pass through
-    unchanged: a broadcast anti-join keeps them map-side, with no shuffle of
-    the (large) target, and a broadcast semi-join picks the rest for the
-    merge. The touched keys are broadcast, so the caller must bound their
-    number first (``tidemark.plans.job.run_refresh`` does).
-    """
-    keys = [F.col(f"`{k}`") for k in spec.keys]
-    touched = latest.select(*keys).unionByName(earliest_before.select(*keys)).distinct()
-    b = F.broadcast(touched).alias("k")
-    t = target.alias("t")
-    cond = key_condition(spec, "t", "k")
-    rest = t.join(b, cond, "left_anti")
-    hit = target.alias("t").join(b, cond, "left_semi")
-    merged = merge_changes(hit, earliest_before, latest, spec, run_ts)
-    return rest.select(*target.columns).unionByName(merged)

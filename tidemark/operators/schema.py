@@ -32,12 +32,6 @@ def dropped_columns(target_columns: list[str], log_columns: list[str], spec: Cha
     return [c for c in target_columns if normalize_name(c) not in keep]
 
 
-def added_columns(target_columns: list[str], log_columns: list[str]) -> list[str]:
-    """Log columns (normalized) that the target does not have yet."""
-    have = {normalize_name(c) for c in target_columns}
-    return [c for c in (normalize_name(x) for x in log_columns) if c not in have]
-
-
 def soft_drop_columns(target: DataFrame, names: list[str], spec: ChangeSpec) -> DataFrame:
     """Set each named column to NULL in every row, keeping the column and its type.
 

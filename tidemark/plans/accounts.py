@@ -23,18 +23,15 @@ from tidemark.operators.merge import OUTCOME
 from tidemark.operators.merge import merge_insert_missing as merge_insert_missing_op
 from tidemark.operators.merge import merge_update_newer as merge_update_newer_op
 from tidemark.plans.catalog import ACCOUNT, DEFAULT_RUN_TS, Lake
-from tidemark.plans.job import RunStopped, run_refresh
+from tidemark.plans.job import RunStopped, bootstrap_table, run_refresh
 from tidemark.plans.keys import key_metadata_for_keys, key_metadata_from_params
 from tidemark.plans.refresh import RefreshPlan
 from tidemark.plans.replay import replay_until
+from tidemark.sources.named import NamedTable
 from tidemark.sources.versioned import VersionedTable, compact_table, new_work_dir
 from tidemark.streaming.refresh_stream import StreamingRefresh
 from tidemark.spec import ChangeSpec, KeyLayout
 
-# Files the compaction job rewrites the account table into by default.
-DEFAULT_MAX_FILES = 8
-
-
 def account_plan(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
                  spec: ChangeSpec | None = None, keys_from_params: bool = False) -> RefreshPlan:
     """The account refresh of the lake's current ``acct_ods`` by ``acct_changes``."""
@@ -56,24 +53,23 @@ def _adopted_account_table(spark: SparkSession, root: str, label: str) -> Versio
 
 def refresh_accounts(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
                      spec: ChangeSpec | None = None, table: VersionedTable | None = None,
-                     max_files: int | None = None, stop=None) -> DataFrame:
+                     max_files: int | None = None, **options) -> DataFrame:
     """Refresh the account table once and return the published state.
 
     The lake's ``acct_ods`` becomes the first version of a versioned table
     (unless ``table`` is given); the run reads the whole change log with schema
     merging, finds the table's newest column metadata, stops without writing on
     an empty increment, writes the new state once as a new version and
-    compacts it: to ``max_files`` files when given, otherwise to files of a
-    target size when the write produced many small ones.
+    compacts it: to ``max_files`` files when given, otherwise when its files
+    are less than half full. ``options`` are those of ``run_refresh``.
     """
     lake = Lake(spark, root)
     spec = spec or ACCOUNT.spec()
     table = table or _adopted_account_table(spark, root, "acct_ods")
     log = lake.log(ACCOUNT)
     meta = key_metadata_for_keys(lake, ACCOUNT, spec.keys, log.columns)
-    kwargs = {} if stop is None else {"stop": stop}
     current = table.latest_commit(cached=True)
-    return run_refresh(table, log, spec, run_ts, meta, max_files=max_files, current=current, **kwargs).state
+    return run_refresh(table, log, spec, run_ts, meta, max_files=max_files, current=current, **options).state
 
 
 def refresh_accounts_ods(spark: SparkSession, root: str) -> DataFrame:
@@ -101,18 +97,9 @@ def refresh_accounts_lookback_watermark(spark: SparkSession, root: str,
 
     Rows read again only change the target under the usual rules.
     """
-    lake = Lake(spark, root)
     spec = ACCOUNT.spec()
-    target = lake.target(ACCOUNT)
-    newest = target.agg(F.max(F.col(spec.arrival)).alias("w")).first()["w"]
-    watermark = None if newest is None else newest - lookback
-    log = lake.log(ACCOUNT)
-    meta = key_metadata_for_keys(lake, ACCOUNT, spec.keys, log.columns)
-    plan = RefreshPlan(target, log, spec, DEFAULT_RUN_TS, meta, watermark=watermark)
-    if plan.is_empty():
-        return target
-    table = VersionedTable(spark, new_work_dir(spark, "acct_ods_lookback"))
-    return table.read(table.publish(plan.result, DEFAULT_RUN_TS, note="refresh"))
+    newest = Lake(spark, root).target(ACCOUNT).agg(F.max(F.col(spec.arrival)).alias("w")).first()["w"]
+    return refresh_accounts(spark, root, watermark=None if newest is None else newest - lookback)
 
 
 def bootstrap_accounts_ods(spark: SparkSession, root: str) -> DataFrame:
@@ -128,6 +115,33 @@ def bootstrap_accounts_ods(spark: SparkSession, root: str) -> DataFrame:
     return run_refresh(table, log, spec, DEFAULT_RUN_TS, meta).state
 
 
+# The two runs of the refresh by name: the first creates the table, the second updates it.
+NAMED_RUNS = (dt.datetime(2026, 6, 1, 2), dt.datetime(2026, 8, 1))
+
+
+def refresh_accounts_by_table_name(spark: SparkSession, root: str) -> DataFrame:
+    """Two refreshes of the account table by its catalog name, as the control list spells it.
+
+    No such table exists at first, so the first run creates it from the changes
+    that had arrived by then; the second finds it and applies the rest. The
+    table is returned as read by name, and its catalog entry is removed again.
+    """
+    lake, spec = Lake(spark, root), ACCOUNT.spec()
+    listed = lake.params.where(F.col("table_id") == ACCOUNT.table_id).select("ods_database", "table_name").first()
+    folder = new_work_dir(spark, "acct_ods_named")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{listed['ods_database']}` LOCATION '{folder}/database'")
+    table = NamedTable(spark, f"{listed['ods_database']}.{listed['table_name']}", spec.keys, folder)
+    if table.exists():
+        raise RuntimeError(f"table {table.name} already exists")
+    log = lake.log(ACCOUNT)
+    meta = key_metadata_for_keys(lake, ACCOUNT, spec.keys, log.columns)
+    try:
+        bootstrap_table(table, log, spec, NAMED_RUNS[0], meta, read_before=NAMED_RUNS[0])
+        return run_refresh(table, log, spec, NAMED_RUNS[1], meta).state
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table.name}")
+
+
 def rerun_refresh_after_stop(spark: SparkSession, root: str, stop_at: str = "written") -> DataFrame:
     """A refresh stopped after writing its data but before publishing it, then
     started again with the same inputs.

@@ -26,7 +26,6 @@ from tidemark.operators.keychange import (
 )
 from tidemark.operators.merge import (
     OUTCOME,
-    merge_changes_touched,
     merge_delete_old_keys,
     merge_insert_missing,
     merge_outcome,
@@ -40,7 +39,8 @@ from tidemark.operators.schema import (
 )
 from tidemark.spec import ChangeSpec
 
-_AUTO = object()
+#: The watermark is the target's own.
+FROM_TARGET = object()
 
 
 @dataclass(frozen=True)
@@ -60,14 +60,14 @@ class RefreshPlan:
     """
 
     def __init__(self, target: DataFrame | None, log: DataFrame, spec: ChangeSpec,
-                 run_ts: dt.datetime | str, key_meta: KeyMetadata, watermark=_AUTO,
+                 run_ts: dt.datetime | str, key_meta: KeyMetadata, watermark=FROM_TARGET,
                  read_before: dt.datetime | None = None, key_bits: list[int] | None = None) -> None:
         self.spec = spec
         self.run_ts = run_ts
         self.key_meta = key_meta
         self.target = target
         self.log = normalize_column_names(log)
-        if watermark is _AUTO:
+        if watermark is FROM_TARGET:
             watermark = read_watermark(target, spec) if target is not None else None
         self.watermark = watermark
         self.increment = filter_increment(self.log, watermark, spec, read_before)
@@ -146,36 +146,3 @@ class RefreshPlan:
     def result(self) -> DataFrame:
         """The new state: the three merges fused into one plan."""
         return self.outcome.drop(OUTCOME)
-
-    @cached_property
-    def result_touched(self) -> DataFrame:
-        """The same state, shuffling only target rows of keys the increment
-        touches; the touched keys are broadcast, so use it only after
-        bounding their number."""
-        if self.target is None:
-            return self.result
-        return merge_changes_touched(self.aligned_target, self.earliest_before, self.latest,
-                                     self.spec, self.run_ts)
-
-
-def repair_key_changes(increment: DataFrame, key_bits: list[int],
-                       spec: ChangeSpec) -> tuple[DataFrame, DataFrame]:
-    """The before images of the increment's key changes and the increment
-    without the rows those key changes made obsolete. With no key bits there
-    is nothing to repair: no images and the increment unchanged."""
-    if not key_bits:
-        return increment.limit(0), increment
-    key_changes = detect_key_changes(increment, key_bits, spec)
-    before = pair_before_images(increment, key_changes, spec)
-    return before, purge_superseded_changes(increment, before, spec)
-
-
-def apply_changes(target: DataFrame | None, log: DataFrame, spec: ChangeSpec,
-                  run_ts: dt.datetime | str, key_meta: KeyMetadata) -> DataFrame:
-    """The whole refresh as one DataFrame: the target after applying the
-    log's increment since its watermark (the target itself when the increment
-    is empty; the first load when ``target`` is None)."""
-    plan = RefreshPlan(target, log, spec, run_ts, key_meta)
-    if target is not None and plan.is_empty():
-        return target
-    return plan.result

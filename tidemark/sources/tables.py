@@ -14,10 +14,3 @@ def read_change_log(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """A table stored as ``<root>/<name>.<fmt>`` (a file or a folder of files)."""
     return spark.read.format(fmt).load(f"{root.rstrip('/')}/{name}.{fmt}")
-
-
-def read_target(spark: SparkSession, name_or_path: str, fmt: str = "parquet") -> DataFrame:
-    """Open a current-state table by catalog name or by path."""
-    if "/" in name_or_path or ":" in name_or_path:
-        return spark.read.format(fmt).load(name_or_path)
-    return spark.table(name_or_path)

@@ -184,22 +184,29 @@ class VersionedTable:
                  .agg(F.sum("length")).first()[0])
         return int(total or 0)
 
+    def files_needed(self, current: Commit, target_file_bytes: int) -> int:
+        """Files of the given size that hold a version."""
+        return max(1, -(-self.data_bytes(current) // target_file_bytes))
+
 
 # Size a compacted file should reach.
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 
 
 def compact_by_size(table: VersionedTable, target_file_bytes: int = DEFAULT_FILE_BYTES,
-                    slack: float = 4.0, current: Commit | None = None) -> Commit | None:
-    """Compact the current version when it has more than ``slack`` times the
-    files its size needs at ``target_file_bytes`` each; the file count grows
-    with the data, so compaction never funnels a large table into few tasks."""
+                    current: Commit | None = None) -> Commit | None:
+    """Compact the current version when its files are less than half full on average.
+
+    It then gets as many files as its size needs at ``target_file_bytes`` each,
+    so a small table ends up in one file and compaction never funnels a large
+    one into few tasks.
+    """
     current = current or table.latest_commit()
     if current is None:
         return None
     files = len(table.read(current).inputFiles())
-    needed = max(1, -(-table.data_bytes(current) // target_file_bytes)) if files > 1 else 1
-    if files <= slack * needed:
+    needed = table.files_needed(current, target_file_bytes) if files > 1 else 1
+    if files < 2 * needed:
         return current
     return compact_table(table, needed, only_if_needed=False, current=current)
 
