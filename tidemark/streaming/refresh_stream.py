@@ -1,17 +1,16 @@
 """Refreshing a current-state table continuously from a change-log stream.
 
-Each micro-batch is first staged durably (once per batch id, so a batch
-replayed after a restart is not applied twice), then the new state is
-computed from the state the stream started from and every staged change, and
-published as a new table version. Computing from the start state makes the
-result independent of how rows fall into micro-batches: a before image and
-its update may land in different batches, and the newest change per key is
-chosen over all of them, exactly as one batch refresh over the whole
-increment would. Rows whose image did not change keep the arrival stamp of
-the batch that first wrote them.
+Between micro-batches the stream keeps, per key, the few changes that can still
+matter (``tidemark.operators.carry``): each batch reduces them and its own rows
+to a new such set, once per batch id, and publishes the start state refreshed
+with that set as a new table version. So a batch never reads the rows of
+earlier ones again, and the result doesn't depend on how rows fall into
+micro-batches: a before image and its update may land in different ones. Rows
+whose image did not change keep the arrival stamp of the batch that first wrote
+them.
 
 The Structured Streaming checkpoint records which batches were committed; the
-staging folder and the table's commit records make every step of a batch
+kept changes and the table's commit records make every step of a batch
 idempotent, so a restart resumes without losing or repeating a change.
 """
 
@@ -24,10 +23,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.carry import changes_to_carry
 from tidemark.operators.increment import filter_increment, read_watermark, ts_literal
+from tidemark.operators.keychange import fixed_key_bits
 from tidemark.plans.refresh import KeyMetadata, RefreshPlan
 from tidemark.sources.versioned import VersionedTable
-from tidemark.spec import ChangeSpec
+from tidemark.spec import ChangeSpec, KeyLayout
 
 _BASE_SCHEMA = "version BIGINT, data_path STRING, fmt STRING, watermark TIMESTAMP_NTZ"
 _EPOCH_SCHEMA = "epoch BIGINT, data_path STRING"
@@ -69,8 +70,9 @@ class StreamingRefresh:
             return None
         return self.spark.read.format(self.base["fmt"]).load(self.base["data_path"])
 
-    # -- staging -----------------------------------------------------------
-    def _staged_epochs(self) -> dict[int, str]:
+    # -- kept changes --------------------------------------------------------
+    def _kept_changes(self) -> dict[int, str]:
+        """Where each batch left the changes that still matter after it."""
         try:
             rows = self.spark.read.schema(_EPOCH_SCHEMA).json(f"{self.root}/epoch_commits/*/*.json") \
                 .groupBy("epoch").agg(F.max("data_path").alias("data_path")).collect()
@@ -78,15 +80,23 @@ class StreamingRefresh:
             return {}
         return {int(r["epoch"]): r["data_path"] for r in rows}
 
-    def _stage(self, batch: DataFrame, epoch: int) -> None:
-        if epoch in self._staged_epochs():
-            return
-        attempt = uuid.uuid4().hex[:12]
-        path = f"{self.root}/epochs/e{epoch:09d}-{attempt}"
-        rows = filter_increment(batch, self.base["watermark"], self.spec)
-        rows.write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame([(epoch, path)], _EPOCH_SCHEMA).coalesce(1) \
-            .write.mode("errorifexists").json(f"{self.root}/epoch_commits/e{epoch:09d}-{attempt}")
+    def _keep(self, batch: DataFrame, epoch: int) -> DataFrame:
+        """The changes that matter after this batch, worked out once."""
+        kept = self._kept_changes()
+        if epoch not in kept:
+            earlier = max((e for e in kept if e < epoch), default=None)
+            rows = filter_increment(batch, self.base["watermark"], self.spec)
+            if earlier is not None:
+                rows = self.spark.read.schema(batch.schema).parquet(kept[earlier]).union(rows)
+            # Bits that move with the widest mask of all changes need all of them.
+            if self.spec.layout == KeyLayout.FIXED:
+                rows = changes_to_carry(rows, fixed_key_bits(self.key_meta.key_ordinals, self.spec.bit_offset), self.spec)
+            attempt = uuid.uuid4().hex[:12]
+            kept[epoch] = f"{self.root}/epochs/e{epoch:09d}-{attempt}"
+            rows.write.mode("errorifexists").parquet(kept[epoch])
+            self.spark.createDataFrame([(epoch, kept[epoch])], _EPOCH_SCHEMA).coalesce(1) \
+                .write.mode("errorifexists").json(f"{self.root}/epoch_commits/e{epoch:09d}-{attempt}")
+        return self.spark.read.schema(batch.schema).parquet(kept[epoch])
 
     # -- one micro-batch -----------------------------------------------------
     def apply_batch(self, batch: DataFrame, epoch: int) -> None:
@@ -95,12 +105,9 @@ class StreamingRefresh:
             return
         if filter_increment(batch, self.base["watermark"], self.spec).isEmpty():
             return  # nothing to apply: the table stays as it is
-        self._stage(batch, epoch)
+        changes = self._keep(batch, epoch)
         run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        paths = sorted(self._staged_epochs().values())
-        staged = self.spark.read.parquet(*paths)
-        base = self._base_state()
-        plan = RefreshPlan(base, staged, self.spec, run_ts, self.key_meta, watermark=None)
+        plan = RefreshPlan(self._base_state(), changes, self.spec, run_ts, self.key_meta, watermark=None)
         state = plan.result
         previous = self.table.read(latest) if latest is not None else None
         if previous is not None:
