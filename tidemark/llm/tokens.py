@@ -5,19 +5,24 @@ from __future__ import annotations
 import json
 import os
 import re
+from codecs import charmap_decode
 from collections.abc import Iterable
 from functools import cache
+from itertools import accumulate, chain, count
+from operator import attrgetter
 
 import numpy as np
 
-#: Words remembered by a worker before it starts afresh, which bounds its memory.
-CACHE_WORDS = 800_000
-#: Byte-level pre-tokenizers never join a blank before a word with what stands before that blank.
+#: Words remembered by a worker before it forgets those that it met only long ago, which bounds its memory.
+CACHE_WORDS = 400_000
+#: Byte-level pre-tokenizers always cut before a blank that precedes a word.
 WORD_START = re.compile(r" (?=\S)")
-#: Latin letters, then punctuation, and perhaps more such lines: each part and line break is a pre-token.
-LATIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]+[!-&(-/:-@\[-`{-~]*(?:\n[A-Za-zÀ-ÖØ-öø-ɏ]+[!-&(-/:-@\[-`{-~]*)*")
-MARKS = re.compile(r"[!-&(-/:-@\[-`{-~]+")
-WORD_END = "\0"
+#: They cut before other blanks as well, unless these stand between white space.
+INNER_BLANK = re.compile(r"\s (?:\s|$)")
+#: Words of Latin letters, each of them one pre-token.
+LATIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]+")
+#: Such a word, then punctuation, and perhaps more such lines: each part and line break is a pre-token.
+LATIN_LINES = re.compile(rf"({LATIN_WORD.pattern})([!-&(-/:-@\[-`{{-~]*(?:\n{LATIN_WORD.pattern}[!-&(-/:-@\[-`{{-~]*)*)")
 
 
 def default_tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -25,19 +30,19 @@ def default_tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _byte_letters() -> dict[int, str]:
+def _byte_letters() -> str:
     """The letter that stands for each byte in byte-level vocabularies: itself if printable, else from U+0100 on."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in printable]
-    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(rest)}
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = count(256)
+    return "".join(chr(b if b in printable else next(others)) for b in range(256))
 
 
 class WordTokenizer:
-    """Encodes texts exactly as the tokenizer encodes them whole, without special tokens.
+    """Encodes texts exactly as the tokenizer encodes them whole, adding no special tokens.
 
-    For byte-level tokenizers texts are cut before blanks that precede a word,
-    where the pre-tokenizer cuts as well, and each distinct word is encoded
-    once. Texts are encoded whole by any other tokenizer.
+    For byte-level tokenizers texts are cut before blanks, where the
+    pre-tokenizer cuts as well, and each distinct word is encoded once. Texts
+    are encoded whole by any other tokenizer.
     """
 
     def __init__(self, path: str) -> None:
@@ -45,57 +50,58 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         cut = spec["pre_tokenizer"] or {}
+        # Special tokens spelled in a text count as such, so no plain word may hold one.
+        hidden = any(" " in t["content"] or t["lstrip"] or t["rstrip"] or LATIN_LINES.fullmatch("a" + t["content"]) for t in spec["added_tokens"])
         self.by_word = (cut.get("type") == "ByteLevel" and cut.get("use_regex", True)
-                        and not cut.get("add_prefix_space") and not spec["normalizer"])
-        letters = _byte_letters()
-        self.spelling = {c: "".join(letters[b] for b in chr(c).encode()) for c in range(0xC0, 0x250)}
-        self.blank, line_break = letters[ord(" ")], letters[ord("\n")]
-        self.spelling[ord("\n")] = f" {line_break} "
-        self.marks: dict[str, list[int]] = {"": []}  # of punctuation, line breaks and words after those
+                        and not (cut.get("add_prefix_space") or spec["normalizer"] or hidden))
+        self.letters = _byte_letters()
+        self.tails: dict[str, bytes] = {}  # of punctuation and lines after a word
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # words not met since the cache was last full
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as packed little-endian integers of ``dtype``; null encodes as empty."""
         if not self.by_word:
             return [self._whole(text or "") for text in texts]
-        cut = [WORD_START.split(text or "") for text in texts]
+        cut = [WORD_START.split(text) if INNER_BLANK.search(text) else text.split(" ") for text in (t or "" for t in texts)]
         first = [self._whole(words.pop(0)) for words in cut]
         if len(self.words) > CACHE_WORDS:
-            self.words.clear()
-            self.marks = {"": []}
-        self._learn(set().union(*cut).difference(self.words))
+            self.older, self.words, self.tails = self.words, {}, {}
+        new = set().union(*cut).difference(self.words)
+        again = new.intersection(self.older)
+        self.words.update(zip(again, map(self.older.__getitem__, again)))
+        self._learn(new.difference(again))
         return [code + b"".join(map(self.words.__getitem__, words)) for code, words in zip(first, cut)]
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def _learn(self, words: set[str]) -> None:
-        """Encode words that follow a blank; plain ones as one text that is already cut into pre-tokens."""
-        plain = []
-        for word in words:
-            if LATIN_WORD.fullmatch(word):
-                plain.append(word)
+        """Encode words that follow a blank; those of Latin letters go to the merges at once, without pre-tokenizer."""
+        stems = {word for word in words if LATIN_WORD.fullmatch(word)}
+        tailed = []
+        for word in words.difference(stems):
+            if found := LATIN_LINES.fullmatch(word):
+                stem, tail = found.groups()
+                stems.add(stem)
+                tailed.append((word, stem, tail))
             else:
                 self.words[word] = self._whole(" " + word)
-        # One pass over all words spells them as the merges expect, with blanks between pre-tokens.
-        spelled = MARKS.sub(r" \g<0>", WORD_END.join(plain)).translate(self.spelling).split(WORD_END)
-        merge, marks, sizes, ids = self.tokenizer.model.tokenize, self.marks, [], []
-        for text in spelled if plain else ():
-            before, (stem, *rest) = len(ids), text.split(" ")
-            ids += [t.id for t in merge(self.blank + stem)]
-            for part in rest:
-                if part not in marks:
-                    marks[part] = [t.id for t in merge(part)]
-                ids += marks[part]
-            sizes.append(len(ids) - before)
-        ends = (np.cumsum(sizes, dtype=np.int64) * self.dtype.itemsize).tolist()
-        code = np.array(ids, self.dtype).tobytes()
-        self.words.update(zip(plain, map(code.__getitem__, map(slice, [0, *ends], ends))))
+        plain = list(stems.difference(self.words))
+        # Each stem after a blank, spelled in the vocabulary's letters for bytes; a zero byte stands between them.
+        spelled = charmap_decode((" " + "\0 ".join(plain)).encode(), "strict", self.letters)[0].split(self.letters[0])
+        merged = list(map(self.tokenizer.model.tokenize, spelled)) if plain else []
+        code = np.fromiter(map(attrgetter("id"), chain.from_iterable(merged)), self.dtype).tobytes()
+        ends = list(accumulate((len(tokens) * self.dtype.itemsize for tokens in merged), initial=0))
+        self.words.update(zip(plain, map(code.__getitem__, map(slice, ends, ends[1:]))))
+        for word, stem, tail in tailed:
+            if tail not in self.tails:
+                self.tails[tail] = self._whole(tail)
+            self.words[word] = self.words[stem] + self.tails[tail]
 
 
 @cache
