@@ -8,8 +8,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tidemark.llm import line_dedup, packing, piece_codec, quality, simhash, token_files, toxicity
+from tidemark.llm import line_dedup, packing, piece_codec, quality, simhash, token_files, tokens, toxicity
 from tidemark.llm.components import connected_components, local_roots
 from tidemark.llm.tokens import WordTokenizer, default_tokenizer_path
 from tidemark.sources.versioned import new_work_dir
@@ -32,15 +34,21 @@ def docs(spark):
 
 @pytest.fixture(scope="module")
 def encoded(docs):
-    tokenizer = WordTokenizer(default_tokenizer_path()).tokenizer
+    tokenizer = Tokenizer.from_file(default_tokenizer_path())
     return [(r["doc_id"], r["text"], np.array([*tokenizer.encode(r["text"] or "", add_special_tokens=False).ids, 0], "<u4"))
             for r in docs.collect()]
 
 
-def test_words_encode_as_whole_texts():
+def test_words_encode_as_whole_texts(monkeypatch):
     tokenizer = WordTokenizer(default_tokenizer_path())
-    whole = [tokenizer.tokenizer.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
-    assert [np.frombuffer(c, tokenizer.dtype).tolist() for c in tokenizer.encode(TEXTS)] == whole
+    library = Tokenizer.from_file(default_tokenizer_path())
+    parts = ["a", "word", "Zé", " ", " ", "  ", "\n", "\t", "\xa0", "\x1c", "!", ",", "'s", "'", "22", "<|endoftext|>", "<|", "门", "🙂", "\0", "ɏ", "\u0301", "_"]
+    rng = np.random.default_rng(9)
+    texts = [*TEXTS, *("".join(rng.choice(parts, rng.integers(1, 14))) for _ in range(5000))]
+    monkeypatch.setattr(tokens, "CACHE_WORDS", 300)
+    found = [code for at in range(0, len(texts), 200) for code in tokenizer.encode(texts[at:at + 200])]
+    assert [np.frombuffer(c, tokenizer.dtype).tolist() for c in found] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert tokenizer.by_word and tokenizer.older
 
 
 def test_pieces_hold_every_token_once(docs, encoded):
@@ -65,6 +73,17 @@ def test_windows_follow_the_mixture(spark):
     assert all(r["n_tokens"] == 100 for r in full[:-1]) and all(len(r["ids"]) == 100 for r in full)
 
 
+def test_small_sources_keep_their_proportions(spark):
+    rows = [(i, "a b c d e f g h " * 10, f"site{i % 40}") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    heavy = {f"site{i}": 4.0 if i < 20 else 1.0 for i in range(40)}
+    pieces = packing.pack_documents(docs, proportions=heavy, sequence_tokens=100, window_sequences=20, max_queues=4)
+    assert pieces.agg({"length": "sum"}).first()[0] == 2000 * 82
+    early = {r["source"]: r["n"] for r in pieces.where("sequence_id < 400").groupBy("source").agg(F.sum("length").alias("n")).collect()}
+    share = sum(n for s, n in early.items() if heavy[s] == 4) / 40_000
+    assert abs(share - 0.8) < 0.01
+
+
 def test_token_files_give_back_all_documents(spark, docs, encoded):
     manifest = token_files.write_token_files(docs, new_work_dir(spark, "test"), sequence_tokens=64)
     read = token_files.read_token_files(manifest, docs.schema["doc_id"].dataType).orderBy("start").collect()

@@ -24,8 +24,10 @@ from pyspark.sql.window import Window
 from tidemark.llm.tables import materialize
 from tidemark.llm.tokens import default_tokenizer_path, worker_tokenizer
 
-#: The queue of sources without one of their own, and of null.
-REST = "\0rest"
+#: How the names of queues begin that sources without one of their own share.
+SHARED = "\0shared"
+#: Shared queues for sources of like weight for their size.
+SHARED_QUEUES = 16
 #: Documents encoded at once by a task.
 ENCODE_ROWS = 256
 
@@ -123,10 +125,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: s
     """Cut all documents into pieces and place them in sequences of ``sequence_tokens`` tokens.
 
     Every window of ``window_sequences`` sequences holds the sources in the
-    target ``proportions`` (relative weights by source; by default each
-    source's share of all tokens) until sources run dry. Sources without a
-    weight share a queue at their natural share; so do the smallest ones beyond
-    ``max_queues``, which bounds what the driver and tasks know about queues.
+    target ``proportions`` (relative weights by source; by default, and for
+    sources without a weight, each source's share of all tokens) until sources
+    run dry. The ``max_queues`` largest sources have queues of their own, which
+    bounds what the driver and tasks know about queues. The others, and null,
+    are dealt to shared queues, which carry the weights of all their sources:
+    ``SHARED_QUEUES`` for each ratio of weight to size, in steps of an eighth of
+    a doubling.
 
     Returns one row per piece: id, source, start (the document's tokens before
     it), length, doc_tokens, sequence_id, offset (in the sequence, without
@@ -139,23 +144,30 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: s
     coded = materialize(encode_documents(docs, path, id_col, text_col, source_col, end_id), "tokens")
     width = worker_tokenizer(path).dtype.itemsize
     parts = materialize(coded.groupBy("source", "part").agg(F.sum("doc_tokens").alias("tokens")), "queue-parts")
-    largest = parts.groupBy("source").agg(F.sum("tokens").alias("tokens")).where("source IS NOT NULL")
-    if proportions is not None:
-        largest = largest.where(F.col("source").isin([s for s, share in proportions.items() if share > 0]))
-    own = {r["source"]: r["tokens"] for r in largest.orderBy(F.desc("tokens"), "source").limit(max_queues).collect()}
     total = parts.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
-    names, tokens = [*own, REST], [*own.values(), total - sum(own.values())]
-    shares = [(proportions or {}).get(n, t / max(total, 1)) for n, t in zip(names, tokens)]
-    used = [i for i, n in enumerate(tokens) if n]
+    sources = parts.groupBy("source").agg(F.sum("tokens").alias("tokens")).withColumn("share", F.col("tokens") / max(total, 1))
+    if proportions is not None:
+        given = docs.sparkSession.createDataFrame([(s, float(w)) for s, w in proportions.items() if w > 0], "source string, given double")
+        sources = sources.join(given, "source", "left").withColumn("share", F.coalesce("given", "share"))
+    # Sources that share a queue run dry together, so only those of like weight for their size may.
+    rate = F.round(8 * F.log2(F.col("share") / F.col("tokens"))).cast("int")
+    own = [r[0] for r in sources.where("source IS NOT NULL").orderBy(F.desc("tokens"), "source").limit(max_queues).select("source").collect()]
+    shared = F.concat_ws(" ", F.lit(SHARED), rate, F.pmod(F.xxhash64("source"), F.lit(SHARED_QUEUES)))
+    queue_of = materialize(sources.withColumn("queue", F.when(F.col("source").isin(own), F.col("source")).otherwise(shared)), "queues")
+    queues = queue_of.groupBy("queue").agg(F.sum("tokens"), F.sum("share")).orderBy("queue").collect()
     mixture = docs.sparkSession.sparkContext.broadcast(
-        Mixture([tokens[i] for i in used], [shares[i] for i in used], sequence_tokens * window_sequences))
-    number = {names[i]: k for k, i in enumerate(used)}
-
-    # The queue's tokens before this partition's part of it; REST holds several sources, one after the other.
-    queue = F.when(F.col("source").isin(list(own)), F.col("source")).otherwise(REST)
-    before = Window.partitionBy("queue").orderBy("part", "source").rowsBetween(Window.unboundedPreceding, -1)
-    starts = parts.select("source", "part", queue.alias("queue"), "tokens").withColumn(
-        "queue_start", F.coalesce(F.sum("tokens").over(before), F.lit(0))).withColumnRenamed("source", "s").withColumnRenamed("part", "p")
+        Mixture([q[1] for q in queues], [q[2] for q in queues], sequence_tokens * window_sequences))
+    number = {q[0]: i for i, q in enumerate(queues)}
+
+    # The queue's tokens before this partition's part of it, and within that the tokens of its earlier sources.
+    named = queue_of.select(F.col("source").alias("s"), "queue")
+    parted = parts.join(named, parts["source"].eqNullSafe(named["s"])).drop("s")
+    sums = parted.groupBy("queue", "part").agg(F.sum("tokens").alias("tokens"))
+    before = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("queue", "part").orderBy("source").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("queue", "part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("queue_before"))
+    starts = parted.withColumn("part_before", F.coalesce(F.sum("tokens").over(within), F.lit(0))).join(offsets, ["queue", "part"]).select(
+        F.col("source").alias("s"), F.col("part").alias("p"), "queue", (F.col("queue_before") + F.col("part_before")).alias("queue_start"))
     placed = coded.join(starts, coded["source"].eqNullSafe(starts["s"]) & (coded["part"] == starts["p"]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,8 +197,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: s
                          "doc_tokens", "ids").mapInArrow(cut, schema)
 
 
-
-
 def packed_sequences(pieces: DataFrame, sequence_tokens: int = 1024, pad_id: int = 0) -> DataFrame:
     """The sequences themselves: sequence_id, n_tokens and ids, padded to the full length with ``pad_id``."""
 
