@@ -166,8 +166,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: s
     before = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     within = Window.partitionBy("queue", "part").orderBy("source").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select("queue", "part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("queue_before"))
-    starts = parted.withColumn("part_before", F.coalesce(F.sum("tokens").over(within), F.lit(0))).join(offsets, ["queue", "part"]).select(
-        F.col("source").alias("s"), F.col("part").alias("p"), "queue", (F.col("queue_before") + F.col("part_before")).alias("queue_start"))
+    # Written, so that Spark knows how small it is when it chooses the join.
+    starts = materialize(parted.withColumn("part_before", F.coalesce(F.sum("tokens").over(within), F.lit(0))).join(offsets, ["queue", "part"]).select(
+        F.col("source").alias("s"), F.col("part").alias("p"), "queue", (F.col("queue_before") + F.col("part_before")).alias("queue_start")), "queue-starts")
     placed = coded.join(starts, coded["source"].eqNullSafe(starts["s"]) & (coded["part"] == starts["p"]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
