@@ -97,10 +97,9 @@ def _before_frontier(before: DataFrame, spec: ChangeSpec, bucket: str = "hour")
     sequences grow with time this is about one point per key, which bounds the
     pairs the purge join compares even for a key holding a third of the log.
 
-    The staircase is built without sorting a key's images in one task: each
-    (key, time bucket) keeps its local staircase, then a point survives when
-    its sequence beats the greatest sequence of the key's later buckets, taken
-    from one summary row per bucket.
+    The images are read once and thinned out twice by a running maximum, first
+    within each (key, time bucket), so that a hot key's images are spread over
+    many tasks and few of them are left to compare over the whole key.
     """
     keys = list(spec.keys)
     pts = (
@@ -115,21 +114,11 @@ def _before_frontier(before: DataFrame, spec: ChangeSpec, bucket: str = "hour")
     # Partial aggregation first: duplicate and same-time images collapse map-side.
     pts = (pts.groupBy(*keys, "__b_eff").agg(F.max("__b_seq").alias("__b_seq"))
            .withColumn("__bucket", F.date_trunc(bucket, F.col("__b_eff"))))
-    local = (Window.partitionBy(*keys, "__bucket").orderBy(F.col("__b_eff").desc())
-             .rowsBetween(Window.unboundedPreceding, -1))
-    pts = (pts.withColumn("__b_prev", F.max("__b_seq").over(local))
-           .where(F.col("__b_prev").isNull() | (F.col("__b_seq") > F.col("__b_prev")))
-           .drop("__b_prev"))
-    later = (Window.partitionBy(*keys).orderBy(F.col("__bucket").desc())
-             .rowsBetween(Window.unboundedPreceding, -1))
-    tops = (pts.groupBy(*keys, "__bucket").agg(F.max("__b_seq").alias("__top"))
-            .withColumn("__later", F.max("__top").over(later)).drop("__top"))
-    # Null-safe, as NULL keys were dropped above unless they match each other.
-    tops = tops.toDF(*(f"__t_{c}" for c in tops.columns)).withColumnRenamed("__t___later", "__later")
-    same = [F.col(f"`{c}`").eqNullSafe(F.col(f"`__t_{c}`")) for c in [*keys, "__bucket"]]
-    return (pts.join(tops, same).drop(*(f"__t_{c}" for c in [*keys, "__bucket"]))
-            .where(F.col("__later").isNull() | (F.col("__b_seq") > F.col("__later")))
-            .drop("__bucket", "__later"))
+    for parts in ([*keys, "__bucket"], keys):
+        later = Window.partitionBy(*parts).orderBy(F.col("__b_eff").desc()).rowsBetween(Window.unboundedPreceding, -1)
+        pts = pts.withColumn("__later", F.max("__b_seq").over(later)).where(
+            F.col("__later").isNull() | (F.col("__b_seq") > F.col("__later"))).drop("__later")
+    return pts.drop("__bucket")
 
 
 def purge_superseded_changes(increment: DataFrame, before: DataFrame, spec: ChangeSpec) -> DataFrame:

@@ -22,6 +22,7 @@ from tidemark.operators.increment import (
 from tidemark.operators.merge import OUTCOME
 from tidemark.operators.merge import merge_insert_missing as merge_insert_missing_op
 from tidemark.operators.merge import merge_update_newer as merge_update_newer_op
+from tidemark.operators.schema import conform_changes
 from tidemark.plans.catalog import ACCOUNT, DEFAULT_RUN_TS, Lake
 from tidemark.plans.job import RunStopped, bootstrap_table, run_refresh
 from tidemark.plans.keys import key_metadata_for_keys, key_metadata_from_params
@@ -165,6 +166,37 @@ def rerun_refresh_after_stop(spark: SparkSession, root: str, stop_at: str = "wri
     return refresh_accounts(spark, root, table=table)
 
 
+# The day whose load was faulty.
+FAULTY_LOAD = dt.date(2026, 5, 20)
+
+
+def withdraw_faulty_load(spark: SparkSession, root: str, day: dt.date = FAULTY_LOAD) -> DataFrame:
+    """Take the changes loaded on ``day`` out of the account table and publish it as one new version.
+
+    Every key that the load touched gets back the row that the rest of the log
+    gives it, or none. Those rows carry the table's watermark, so the next
+    refresh reads the same increment as before. A copy of a change that was
+    loaded on another day still counts.
+    """
+    lake, spec = Lake(spark, root), ACCOUNT.spec()
+    log, target = lake.log(ACCOUNT), lake.target(ACCOUNT)
+    watermark = read_watermark(target, spec)
+    faulty = F.coalesce(F.to_date(spec.load_ts) == F.lit(day), F.lit(False))
+    touched = log.where(faulty).select(*spec.keys).distinct()
+    # Only the touched keys' changes are replayed: nothing in a refresh crosses from one key to another but a
+    # key change, whose update is found by its sequence.
+    moved = log.where(F.col(spec.oper) == spec.update_op).join(
+        log.where(F.col(spec.oper) == spec.before_op).join(touched, list(spec.keys), "left_semi").select(spec.seq), spec.seq, "left_semi")
+    needed = log.join(touched, list(spec.keys), "left_semi").unionByName(moved).distinct()
+    meta = key_metadata_for_keys(lake, ACCOUNT, spec.keys, log.columns)
+    plan = RefreshPlan(None, needed.where(~faulty), spec, watermark or DEFAULT_RUN_TS, meta, watermark=None, read_before=watermark)
+    restored = conform_changes(plan.latest, target, spec).join(touched, list(spec.keys), "left_semi")
+    state = target.join(touched, list(spec.keys), "left_anti").select(target.columns).unionByName(
+        stamp_arrival(restored, spec, watermark or DEFAULT_RUN_TS))
+    table = _adopted_account_table(spark, root, "acct_ods_withdrawn")
+    return table.read(table.publish(state, note=f"without the load of {day}", after=table.latest_commit(cached=True)))
+
+
 def live_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Readers' view: live rows (operation exactly I or U), tombstones left out."""
     spec = ACCOUNT.spec()
