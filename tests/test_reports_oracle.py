@@ -40,6 +40,7 @@ CASES = [
     (reports.column_change_frequency, report_sql.COLUMN_CHANGE_COUNTS_SQL),
     (reports.reconcile_target_with_log, report_sql.RECONCILED_KEYS_SQL),
     (reports.changed_rows_feed, report_sql.CHANGED_KEYS_SQL),
+    (reports.daily_balances_by_product, report_sql.DAILY_BALANCES_SQL),
     (reports.account_changes_with_holder, report_sql.ACCOUNT_CHANGES_WITH_HOLDER_SQL),
     (accounts.refresh_run_summary, report_sql.REFRESH_SUMMARY_SQL),
     (accounts.refresh_accounts_seq_tiebreak, account_sql.REFRESHED_ACCOUNTS_SEQ_TIEBREAK_SQL),

@@ -290,3 +290,17 @@ FROM acct_changes c LEFT JOIN LATERAL (
   LIMIT 1) i ON true
 WHERE c.header__change_oper IN ('I', 'U')
 """
+
+DAILY_BALANCES_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2026-01-01', DATE '2026-07-01', INTERVAL 1 DAY) r(d)),
+changes AS (SELECT *, coalesce(header__timestamp, data_carga_utc) AS eff, TRY_CAST(header__change_seq AS HUGEINT) AS seq FROM acct_changes),
+states AS (
+  SELECT day, header__change_oper AS oper, balance, product_code, currency, row_number() OVER (
+    PARTITION BY day, branch_id, account_no
+    ORDER BY eff DESC NULLS LAST, seq DESC NULLS LAST, data_entrada_raw_utc DESC NULLS LAST, header__change_oper DESC NULLS LAST,
+             balance DESC NULLS LAST, product_code DESC NULLS LAST, currency DESC NULLS LAST) AS r
+  FROM days JOIN changes ON eff < day + INTERVAL 1 DAY)
+SELECT day, upper(trim(product_code)) AS product_code, upper(trim(currency)) AS currency, count(*) AS accounts,
+       CAST(sum(coalesce(balance, 0)) AS DECIMAL(28, 2)) AS balance
+FROM states WHERE r = 1 AND oper IN ('I', 'U') GROUP BY ALL
+"""

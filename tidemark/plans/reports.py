@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.changes import effective_time, seq_number
@@ -240,3 +240,42 @@ def account_changes_with_holder(spark: SparkSession, root: str) -> DataFrame:
     there = F.col("image.oper").isin("I", "U")
     return found.select(*changes.columns, *(F.when(there, F.col(f"image.{c}")).alias(c) for c in (
         "holder_change_seq", "party_type", "full_name", "city")))
+
+
+# The days for which balances are reported by default.
+BALANCE_DAYS = (dt.date(2026, 1, 1), dt.date(2026, 6, 30))
+
+
+def daily_balances_by_product(spark: SparkSession, root: str, days: tuple[dt.date, dt.date] = BALANCE_DAYS) -> DataFrame:
+    """Number and total balance of live accounts at the end of every day, by product and currency.
+
+    A key's last change of a day holds until the key's next day with a change.
+    So each such change adds its account to the totals on its day and takes it
+    out again on that next day; running sums over the days give the totals, and
+    no account is ever repeated for the days in between. Products and currencies
+    are compared without outer blanks and case.
+    """
+    spec = ACCOUNT.spec()
+    first, last = map(F.lit, days)
+    changes = Lake(spark, root).log(ACCOUNT).select(
+        *spec.keys, effective_time(spec).alias("eff"), seq_number(spec).alias("seq"), spec.arrival, spec.oper, "balance", "product_code", "currency")
+    changes = changes.withColumn("day", F.greatest(F.to_date("eff"), first)).where(F.col("day") <= last)
+    newest = Window.partitionBy(*spec.keys, "day").orderBy(
+        *(F.col(c).desc_nulls_last() for c in ("eff", "seq", spec.arrival, spec.oper, "balance", "product_code", "currency")))
+    closing = changes.withColumn("rank", F.row_number().over(newest)).where("rank = 1").withColumn(
+        "until", F.lead("day").over(Window.partitionBy(*spec.keys).orderBy("day")))
+
+    amount = F.coalesce("balance", F.lit(0).cast("decimal(18,2)"))
+    group = [F.upper(F.trim(c)).alias(c) for c in ("product_code", "currency")]
+    live = closing.where(F.col(spec.oper).isin("I", "U")).select(*group, F.inline(F.array(
+        F.struct(F.col("day"), F.lit(1).alias("accounts"), amount.alias("balance")),
+        F.struct(F.col("until").alias("day"), F.lit(-1).alias("accounts"), (-amount).alias("balance"))))).where("day IS NOT NULL")
+    by_day = live.groupBy("product_code", "currency", "day").agg(F.sum("accounts").alias("accounts"), F.sum("balance").alias("balance"))
+    # Days without a change count as well.
+    every_day = by_day.select("product_code", "currency").distinct().select(
+        "*", F.explode(F.sequence(first, last)).alias("day"), F.lit(0).cast("bigint").alias("accounts"), F.lit(0).cast("decimal(28,2)").alias("balance"))
+    moves = by_day.unionByName(every_day).groupBy("product_code", "currency", "day").agg(
+        F.sum("accounts").alias("accounts"), F.sum("balance").alias("balance"))
+    so_far = Window.partitionBy("product_code", "currency").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return moves.select("day", "product_code", "currency", F.sum("accounts").over(so_far).alias("accounts"),
+                        F.sum("balance").over(so_far).cast("decimal(28,2)").alias("balance")).where("accounts > 0")
