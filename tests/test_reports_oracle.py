@@ -42,6 +42,8 @@ CASES = [
     (reports.changed_rows_feed, report_sql.CHANGED_KEYS_SQL),
     (reports.daily_balances_by_product, report_sql.DAILY_BALANCES_SQL),
     (reports.account_changes_with_holder, report_sql.ACCOUNT_CHANGES_WITH_HOLDER_SQL),
+    (reports.account_field_changes, report_sql.FIELD_CHANGES_SQL),
+    (reports.repoint_renumbered_holders, report_sql.CURRENT_HOLDER_NUMBERS_SQL),
     (accounts.refresh_run_summary, report_sql.REFRESH_SUMMARY_SQL),
     (accounts.refresh_accounts_seq_tiebreak, account_sql.REFRESHED_ACCOUNTS_SEQ_TIEBREAK_SQL),
     (accounts.refresh_accounts_lookback_watermark, account_sql.REFRESHED_ACCOUNTS_LOOKBACK_SQL),

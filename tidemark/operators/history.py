@@ -56,13 +56,15 @@ def validity_intervals(changes: DataFrame, spec: ChangeSpec, bucket: str = DEFAU
     )
 
 
-def key_change_edges(log: DataFrame, key_bits: Iterable[int], spec: ChangeSpec) -> DataFrame:
+def key_change_edges(log: DataFrame, key_bits: Iterable[int] | None, spec: ChangeSpec) -> DataFrame:
     """Distinct edges old key -> new key, one per key change (a before image and
-    a key-changing update sharing a non-NULL sequence, with different keys)."""
+    a key-changing update sharing a non-NULL sequence, with different keys).
+    With ``key_bits`` None the masks aren't looked at."""
     oper, seq = F.col(spec.oper), F.col(spec.seq)
     b = log.where((oper == spec.before_op) & seq.isNotNull()).select(
         seq.alias("__s"), *[F.col(f"`{k}`").alias(f"src_{k}") for k in spec.keys])
-    u = log.where((oper == spec.update_op) & seq.isNotNull() & any_bit_set(spec.mask, key_bits)).select(
+    marked = F.lit(True) if key_bits is None else any_bit_set(spec.mask, key_bits)
+    u = log.where((oper == spec.update_op) & seq.isNotNull() & marked).select(
         seq.alias("__s"), seq_number(spec).alias("seq"),
         *[F.col(f"`{k}`").alias(f"dst_{k}") for k in spec.keys])
     differ = None

@@ -304,3 +304,42 @@ SELECT day, upper(trim(product_code)) AS product_code, upper(trim(currency)) AS
        CAST(sum(coalesce(balance, 0)) AS DECIMAL(28, 2)) AS balance
 FROM states WHERE r = 1 AND oper IN ('I', 'U') GROUP BY ALL
 """
+
+_FIELDS = ["branch_id", "account_no", "holder_party_id", "product_code", "currency", "status", "balance", "credit_limit",
+           "opened_on", "closed_on", "last_txn_at", "notes", "risk_band"]
+_PLACE = ", ".join(f"{c} NULLS FIRST" for c in ("eff", "seq", *_FIELDS, "header__change_oper"))
+_IMAGE = "{" + ", ".join(f"'{c}': {c}" for c in _FIELDS) + "}"
+
+
+def _text(value: str) -> str:
+    return f"strftime({value}, '%Y-%m-%d %H:%M:%S.%f')" if value.endswith("last_txn_at") else f"CAST({value} AS VARCHAR)"
+
+
+FIELD_CHANGES_SQL = f"""
+WITH once AS (SELECT * EXCLUDE (data_carga_utc, data_entrada_raw_utc), min(data_carga_utc) AS load FROM acct_changes GROUP BY ALL),
+timed AS (SELECT *, coalesce(header__timestamp, load) AS eff, TRY_CAST(header__change_seq AS HUGEINT) AS seq, {_IMAGE} AS image FROM once),
+before AS (SELECT header__change_seq AS pair, first(image ORDER BY {_PLACE}) AS old FROM timed
+           WHERE header__change_oper = 'B' AND header__change_seq IS NOT NULL GROUP BY ALL),
+states AS (SELECT *, lag(image) OVER (PARTITION BY branch_id, account_no ORDER BY {_PLACE}) AS previous
+           FROM timed WHERE header__change_oper IN ('I', 'U', 'D')),
+compared AS (SELECT s.*, CASE WHEN b.pair IS NOT NULL THEN b.old ELSE s.previous END AS old
+             FROM states s LEFT JOIN before b ON s.header__change_seq = b.pair WHERE s.header__change_oper = 'U')
+""" + " UNION ALL ".join(f"""
+SELECT branch_id, account_no, header__change_seq, eff AS changed_at, '{c}' AS col_name, {_text(f"old.{c}")} AS old_value, {_text(c)} AS new_value
+FROM compared WHERE old IS NOT NULL AND old.{c} IS DISTINCT FROM {c}""" for c in _FIELDS)
+
+CURRENT_HOLDER_NUMBERS_SQL = """
+WITH RECURSIVE log AS (SELECT * FROM party_changes WHERE data_entrada_raw_utc < (SELECT max(data_entrada_silver_utc) FROM party_ods)),
+edges AS (
+  SELECT DISTINCT b.party_id AS old, u.party_id AS new, CAST(u.header__change_seq AS HUGEINT) AS seq
+  FROM log b JOIN log u USING (header__change_seq)
+  WHERE b.header__change_oper = 'B' AND u.header__change_oper = 'U' AND b.party_id <> u.party_id),
+best AS (SELECT * FROM edges QUALIFY row_number() OVER (PARTITION BY old ORDER BY seq DESC, new) = 1),
+walks AS (
+  SELECT old AS start, new AS number, seq, 1 AS hops FROM best
+  UNION ALL
+  SELECT w.start, b.new, b.seq, w.hops + 1 FROM walks w JOIN best b ON b.old = w.number AND b.seq > w.seq)
+SELECT a.branch_id, a.account_no, a.holder_party_id, coalesce(w.number, a.holder_party_id) AS current_party_id, coalesce(w.hops, 0) AS renumberings
+FROM acct_ods a LEFT JOIN (SELECT start, max_by(number, hops) AS number, max(hops) AS hops FROM walks GROUP BY start) w ON a.holder_party_id = w.start
+WHERE a.header__change_oper IN ('I', 'U')
+"""

@@ -11,6 +11,7 @@ from tidemark.functions.changes import effective_time, seq_number
 from tidemark.functions.masks import any_bit_set, decode_mask
 from tidemark.operators import audit, history, monitoring
 from tidemark.operators.asof import as_of_join
+from tidemark.operators.field_changes import field_changes
 from tidemark.operators.increment import filter_increment, read_watermark, ts_literal
 from tidemark.operators.keychange import batch_relative_key_bits, fixed_key_bits, mask_width
 from tidemark.operators.metadata import current_column_metadata
@@ -222,6 +223,28 @@ def column_change_frequency(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.column_change_counts(lake.log(ACCOUNT), cols, ACCOUNT.spec())
 
 
+def account_field_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every field that an account update changed, with its old and new value, across renumberings too."""
+    return field_changes(Lake(spark, root).log(ACCOUNT), ACCOUNT.spec())
+
+
+def repoint_renumbered_holders(spark: SparkSession, root: str) -> DataFrame:
+    """Live accounts with the number that their holder carries in the party table.
+
+    Accounts keep the number under which their holder was first known, while
+    the party table knows a renumbered party by its last number only. Changes
+    that the party table doesn't hold yet don't count. Of two renumberings with
+    one sequence the one to the smaller number is followed.
+    """
+    lake, spec = Lake(spark, root), PARTY.spec()
+    watermark = read_watermark(lake.target(PARTY), spec)
+    known = F.lit(False) if watermark is None else F.col(spec.arrival) < ts_literal(watermark)
+    edges = history.key_change_edges(lake.log(PARTY).where(known), None, spec).dropna(subset=["src_party_id", "dst_party_id"])
+    numbers = history.follow_key_changes(edges.groupBy("src_party_id", "seq").agg(F.min("dst_party_id").alias("dst_party_id")), spec)
+    live = lake.target(ACCOUNT).where(F.col("header__change_oper").isin("I", "U")).select("branch_id", "account_no", "holder_party_id")
+    return live.join(numbers, F.col("holder_party_id") == F.col("start_party_id"), "left").select(
+        *live.columns, F.coalesce("final_party_id", "holder_party_id").alias("current_party_id"),
+        F.coalesce("hops", F.lit(0)).alias("renumberings"))
 
 
 def account_changes_with_holder(spark: SparkSession, root: str) -> DataFrame:
