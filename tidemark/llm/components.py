@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import materialize
 
+#: Parts over which the links of one node are spread.
+NODE_PARTS = 1024
+
 
 def local_roots(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The smallest node reachable from each of ``n`` nodes over the links ``left[i]``-``right[i]``."""
@@ -54,26 +60,46 @@ def linked_block_forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(out_r), np.concatenate(out_c)) if out_r else (rows[:0], cols[:0])
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the links of each batch by one from every node to the smallest node it reaches within the batch."""
+    for batch in batches:
+        nodes, place = np.unique(np.concatenate([column.to_numpy() for column in batch.columns]), return_inverse=True)
+        root = local_roots(len(nodes), *np.split(place, 2))
+        moved = root != np.arange(len(nodes))
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(nodes[root[moved]])], ["u", "v"])
+
+
+def _with_smallest(pairs: DataFrame) -> DataFrame:
+    """``pairs`` (u, v) with ``m``, the smallest v of each u.
+
+    The pairs of a node are spread over parts; only each part's smallest v ever
+    meets by node, so a node that is linked to a third of all others is no
+    larger a task than the rest.
+    """
+    spread = pairs.withColumn("part", F.pmod(F.xxhash64("v"), F.lit(NODE_PARTS)))
+    smallest = spread.groupBy("u", "part").agg(F.min("v").alias("m")).select(
+        "u", "part", F.min("m").over(Window.partitionBy("u")).alias("m"))
+    return spread.join(smallest, ["u", "part"]).select("u", "v", "m")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every linked node with the smallest node of its component.
 
     ``links`` has two bigint columns, ``a`` and ``b``; order, repeats and
     self-links don't matter. Returns (node, root) for nodes with at least one
-    link to another node. Every round hangs all neighbours of a node on its
-    smallest neighbour, first the larger ones, then the smaller ones, so the
-    number of rounds grows with the logarithm of a component's diameter. The
-    links never leave the cluster; only a row count and checksum do.
+    link to another node. Links are first thinned out where they lie. Then every
+    round hangs all neighbours of a node on its smallest neighbour, first the
+    larger ones, then the smaller ones, so the number of rounds grows with the
+    logarithm of a component's diameter. The links never leave the cluster; only
+    a row count and checksum do.
     """
-    high, low = F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")
-    edges = materialize(links.where("a <> b").select(high, low).distinct(), "links")
+    edges = materialize(links.where("a <> b").select("a", "b").mapInArrow(_contract, "u bigint, v bigint").distinct(), "links")
     state = _fingerprint(edges)
     while state[0]:
-        both = edges.union(edges.select(F.col("v"), F.col("u")).toDF("u", "v"))
-        smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        larger = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        smallest = larger.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = larger.join(smallest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = materialize(smaller.union(smallest.toDF("u", "v")).distinct(), "links")
+        both = edges.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
+        larger = _with_smallest(both).where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
+        smaller = _with_smallest(larger).select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
+        edges = materialize(smaller.distinct(), "links")
         before, state = state, _fingerprint(edges)
         if before == state:
             break
