@@ -25,6 +25,8 @@ from tidemark.llm.vectors import matrix, unit, usable_vector
 DIRECTION_SAMPLE = 4096
 #: Sequence blocks in one interval of the first join step.
 INTERVAL_BLOCKS = 32
+#: Blocks that a partition of the sequence should hold at least.
+PARTITION_BLOCKS = 8
 #: Sequence runs that are compared directly.
 RUN_ROWS = 128
 
@@ -140,7 +142,9 @@ def _sequence_blocks(nodes: DataFrame, min_cosine: float, grid_dims: int, block_
     columns = f"label {label}, size int, node bigint, copies bigint, vector {vector}, cell binary"
     order = ["label", "size", "cell", "node"]
     sequence = sized.select("label", "size", "node", "copies", "vector").mapInArrow(project, columns)
-    return sequence.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+    # Blocks end with their partition, so a partition should fill several; a great many small blocks make as many pairs.
+    full = -(-nodes.count() // (PARTITION_BLOCKS * block_rows))
+    return sequence.repartitionByRange(*order).sortWithinPartitions(*order).coalesce(max(full, 1)).mapInArrow(
         pack, f"block bigint, label {label}, size int, low array<double>, high array<double>, "
               "nodes binary, copies binary, vectors binary")
 
