@@ -56,6 +56,13 @@ def test_nearest_recall_and_ties(spark, rows):
     assert 1000 not in by_query and set(by_query) == {i for i in ids if i % 20 == 0}
 
 
+def test_queries_repeated_for_each_group_are_not_broadcast(spark, rows):
+    table = _table(spark, rows)
+    found = ann.nearest(ann.build_index(table, shard_size=100), table.where("vec_id % 20 = 0"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_nearest_tells_apart_near_copies_and_takes_any_id(spark):
     # Angles whose cosines are equal in single precision, on ids from -20 on.
     angles = np.random.default_rng(2).permutation(np.arange(1, 31)) * 2e-6

@@ -26,6 +26,8 @@ from tidemark.llm.vectors import matrix, unit, usable_vector
 SEED_NODES = 128
 #: Candidates taken up in one step of a search for each query.
 STEP = 4
+#: Vectors a shard has at least before there are more shards than tasks that run at once.
+FEWEST_NODES = 4096
 #: Queries whose candidates are scored at once in double precision.
 SCORE_ROWS = 64
 
@@ -162,18 +164,20 @@ def search_graph(graph: Graph, queries: np.ndarray, width: int) -> np.ndarray:
 
 
 def build_index(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", ids_per_vector: int = 6,
-                shard_size: int = 4096, links: int = 16) -> DataFrame:
+                shard_size: int = 16384, links: int = 16) -> DataFrame:
     """One row per shard: shard, size (of a vector), ids, vectors and the graph's layers as packed arrays.
 
     Every row with a usable vector is indexed. Equal vectors make one node with
     their ``ids_per_vector`` smallest distinct ids, enough to answer searches
-    for one fewer nearest exactly.
+    for one fewer nearest exactly. Every search visits every shard, so there are
+    only as many as ``shard_size`` or the tasks that run at once ask for.
     """
     usable = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")).where(usable_vector(F.col("vector")))
     ranked = usable.distinct().withColumn("rank", F.row_number().over(Window.partitionBy("vector").orderBy("id")))
     nodes = materialize(ranked.where(F.col("rank") <= ids_per_vector).groupBy("vector").agg(
         F.array_sort(F.collect_list("id")).alias("ids")), "ann-nodes")
-    shards = max(-(-nodes.count() // shard_size), 1)
+    n_nodes, at_once = nodes.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    shards = max(-(-n_nodes // shard_size), min(-(-n_nodes // FEWEST_NODES), at_once), 1)
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
         rows = np.stack(shard["vector"].to_numpy()).astype("<f8")
@@ -244,7 +248,8 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec
     groups = max(min(index.agg(F.max("shard")).first()[0] or 0, tasks - 1), 0) + 1
     sent = materialize(blocks, "ann-queries").withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     dealt = index.withColumn("group", F.col("shard") % groups)
-    pairs = sent.repartition(tasks, "group").join(dealt.repartition(tasks, "group"), ["group", "size"]).drop("group", "shard")
+    # Spark takes the repeated queries for as small as one copy of them and would collect them all for a broadcast.
+    pairs = sent.repartition(tasks, "group").join(dealt.repartition(tasks, "group").hint("merge"), ["group", "size"]).drop("group", "shard")
     found = pairs.mapInArrow(search, "query_id bigint, id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.select("query_id", "id", "score").distinct().withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
