@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from tidemark.operators import keychange
 from tidemark.plans import replay
 from tidemark.plans.refresh import KeyMetadata
 from tidemark.spec import ChangeSpec
@@ -58,6 +59,23 @@ def test_batched_replay_equals_sequential(spark):
         assert _rows(fast) == _rows(slow), f"seed {seed}"
 
 
+def test_more_rows_are_dealt_to_more_tasks(spark, monkeypatch):
+    setting = "spark.sql.shuffle.partitions"
+    usual, used = spark.conf.get(setting), []
+    log = _generated_log(spark, 1)
+    expected = _rows(replay.replay_runs(log, SPEC, META, RUNS[:4]))
+
+    def purge(tagged, *rest):
+        used.append((tagged.count(), int(spark.conf.get(setting))))
+        return keychange.purge_superseded_changes(tagged, *rest)
+
+    monkeypatch.setattr(replay, "purge_superseded_changes", purge)
+    monkeypatch.setattr(replay, "TASK_ROWS", 1)
+    assert _rows(replay.replay_runs(log, SPEC, META, RUNS[:4])) == expected
+    assert used and all(partitions >= rows > 8 for rows, partitions in used)
+    assert spark.conf.get(setting) == usual
+
+
 def test_daily_run_times():
     import datetime as dt
     times = replay.daily_run_times(dt.datetime(2026, 1, 2, 2), dt.date(2026, 1, 4))

@@ -27,9 +27,11 @@ small Spark jobs. Instead the whole replay is one plan:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.changes import effective_time, seq_number
@@ -46,6 +48,8 @@ from tidemark.plans.refresh import KeyMetadata, RefreshPlan
 from tidemark.spec import ChangeSpec, KeyLayout
 
 RUN = "__run"
+#: Log rows for each shuffle partition, so that a task's memory doesn't grow with the log.
+TASK_ROWS = 100_000
 
 
 def daily_run_times(first: dt.datetime, last_day: dt.date) -> list[dt.datetime]:
@@ -154,12 +158,21 @@ def _fold_sql(spec: ChangeSpec, n_runs: int) -> str:
     return f"aggregate(__entries, {init}, (s, x) -> {step}, s -> {finish})"
 
 
-def _replay_once(log: DataFrame, spec: ChangeSpec, key_bits: list[int],
-                 watermarks: list[dt.datetime | None], run_times: list[dt.datetime]):
+@contextmanager
+def _shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Shuffles of what runs inside have at least so many partitions; adaptive execution joins small ones."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, str(max(int(usual), partitions)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
+def _replay_once(tagged: DataFrame, spec: ChangeSpec, key_bits: list[int], run_times: list[dt.datetime]):
     n_runs = len(run_times)
     keys = list(spec.keys)
-    # Every stage below reads the tagged log; keep it rather than rescanning.
-    tagged = _tag_runs(log, spec, watermarks, run_times).persist(StorageLevel.MEMORY_AND_DISK)
     run_spec = spec.with_options(keys=(RUN, *keys))
     kc = detect_key_changes(tagged, key_bits, run_spec)
     before = pair_before_images(tagged, kc, run_spec, scope=(RUN,))
@@ -199,7 +212,7 @@ def _replay_once(log: DataFrame, spec: ChangeSpec, key_bits: list[int],
     for i in range(n_runs - 1):
         alive = [m for m, e in ((r["m"], r["e"]) for r in versions) if m <= i < e]
         seen.append(run_times[max(alive)] if alive else None)
-    return state, seen, tagged
+    return state, seen
 
 
 def replay_runs(log: DataFrame, spec: ChangeSpec, key_meta: KeyMetadata,
@@ -213,13 +226,16 @@ def replay_runs(log: DataFrame, spec: ChangeSpec, key_meta: KeyMetadata,
     bits = fixed_key_bits(key_meta.key_ordinals, spec.bit_offset)
     guess: list[dt.datetime | None] = [None, *run_times[:-1]]
     for _ in range(max_rounds):
-        state, seen, tagged = _replay_once(log, spec, bits, guess, run_times)
-        if seen == guess:
-            # Materialize the state while the tagged log is still held, so
-            # writing it later does not rescan and re-plan every run.
-            done = state.select(*log.columns, spec.target_arrival).checkpoint()
-            tagged.unpersist()
-            return done
+        # Every stage reads the tagged log; keep it rather than rescanning.
+        tagged = _tag_runs(log, spec, guess, run_times).persist(StorageLevel.MEMORY_AND_DISK)
+        with _shuffling_into(log.sparkSession, -(-tagged.count() // TASK_ROWS)):
+            state, seen = _replay_once(tagged, spec, bits, run_times)
+            if seen == guess:
+                # Materialize the state while the tagged log is still held, so
+                # writing it later does not rescan and re-plan every run.
+                done = state.select(*log.columns, spec.target_arrival).checkpoint()
+                tagged.unpersist()
+                return done
         tagged.unpersist()
         guess = seen
     return replay_runs_sequential(log, spec, key_meta, run_times)
