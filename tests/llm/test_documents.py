@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -51,6 +53,25 @@ def test_words_encode_as_whole_texts(monkeypatch):
     assert tokenizer.by_word and tokenizer.older
 
 
+def test_new_words_are_merged_together_and_once():
+    tokenizer = WordTokenizer(default_tokenizer_path())
+    library, calls = tokenizer.tokenizer, []
+    model = SimpleNamespace(tokenize=lambda text: calls.append(text) or library.model.tokenize(text))
+    tokenizer.tokenizer = SimpleNamespace(model=model, encode=library.encode)
+    words = ["".join(letters) for letters in product("abcdefgh", repeat=3)]
+    text = "".join(f" {word} {word}, {word}." for word in words)
+    found = np.frombuffer(tokenizer.encode([text])[0], tokenizer.dtype).tolist()
+    assert found == library.encode(text, add_special_tokens=False).ids
+    assert len(calls) < len(words) / 50 and sum(map(len, calls)) < 8 * len(words)
+
+
+def test_workers_keep_no_long_words():
+    tokenizer = WordTokenizer(default_tokenizer_path())
+    texts = ["short " + "门" * 5000 + " " + "x" * 5000]
+    assert np.frombuffer(tokenizer.encode(texts)[0], tokenizer.dtype).tolist() == tokenizer.tokenizer.encode(texts[0], add_special_tokens=False).ids
+    assert tokenizer.words and max(map(len, tokenizer.words)) < 100
+
+
 def test_pieces_hold_every_token_once(docs, encoded):
     pieces = packing.pack_documents(docs, sequence_tokens=64, window_sequences=4).collect()
     assert sum(p["length"] for p in pieces) == sum(len(ids) for _, _, ids in encoded)

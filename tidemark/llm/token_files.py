@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from tidemark.llm.batches import even_slices
 from tidemark.llm.tables import materialize
 from tidemark.llm.tokens import default_tokenizer_path, worker_tokenizer
 
 BATCH_SEQUENCES = 1024
-ENCODE_ROWS = 256
+#: Bytes of text encoded at once by a task.
+ENCODE_BYTES = 2 << 20
 
 
 class ShardWriter:
@@ -135,12 +137,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str | None =
 
         tokenizer, shard, n_docs = worker_tokenizer(path), None, 0
         end = np.array([end_id], tokenizer.dtype).tobytes()
-        for whole in batches:
-            for at in range(0, len(whole), ENCODE_ROWS):
-                batch = whole.slice(at, ENCODE_ROWS)
-                shard = shard or ShardWriter(folder, tokenizer.dtype, sequence_tokens, batch.column(0).type)
-                shard.add(batch.column(0), [c + end for c in tokenizer.encode(t.as_py() for t in batch.column(1))])
-                n_docs += len(batch)
+        for batch in (rows for whole in batches for rows in even_slices(whole, 1, ENCODE_BYTES)):
+            shard = shard or ShardWriter(folder, tokenizer.dtype, sequence_tokens, batch.column(0).type)
+            shard.add(batch.column(0), [c + end for c in tokenizer.encode(batch.column(1).to_pylist())])
+            n_docs += len(batch)
         if shard:
             shard.close()
             yield pa.RecordBatch.from_pylist([{"shard": TaskContext.get().partitionId(), "path": shard.path,
