@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from tidemark.llm.batches import even_slices
 from tidemark.llm.tables import materialize
 from tidemark.llm.tokens import default_tokenizer_path, worker_tokenizer
 
@@ -28,8 +29,8 @@ from tidemark.llm.tokens import default_tokenizer_path, worker_tokenizer
 SHARED = "\0shared"
 #: Shared queues for sources of like weight for their size.
 SHARED_QUEUES = 16
-#: Documents encoded at once by a task.
-ENCODE_ROWS = 256
+#: Bytes of text or ids that a task works on at once.
+BATCH_BYTES = 2 << 20
 
 
 class Mixture:
@@ -97,18 +98,16 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str, text_col
 
         part, tokenizer, queued = TaskContext.get().partitionId(), worker_tokenizer(tokenizer_path), {}
         end = np.array([end_id], tokenizer.dtype).tobytes()
-        for whole in batches:
-            for at in range(0, len(whole), ENCODE_ROWS):
-                batch = whole.slice(at, ENCODE_ROWS)
-                ids = [code + end for code in tokenizer.encode(t.as_py() for t in batch.column(2))]
-                sizes, starts = [len(code) // len(end) for code in ids], []
-                for source, n in zip(batch.column(1).to_pylist(), sizes):
-                    starts.append(queued.get(source, 0))
-                    queued[source] = starts[-1] + n
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), pa.array([part] * len(ids), pa.int32()),
-                     pa.array(starts, pa.int64()), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary())],
-                    ["id", "source", "part", "part_start", "doc_tokens", "ids"])
+        for batch in (rows for whole in batches for rows in even_slices(whole, 2, BATCH_BYTES)):
+            ids = [code + end for code in tokenizer.encode(batch.column(2).to_pylist())]
+            sizes, starts = [len(code) // len(end) for code in ids], []
+            for source, n in zip(batch.column(1).to_pylist(), sizes):
+                starts.append(queued.get(source, 0))
+                queued[source] = starts[-1] + n
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array([part] * len(ids), pa.int32()),
+                 pa.array(starts, pa.int64()), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary())],
+                ["id", "source", "part", "part_start", "doc_tokens", "ids"])
 
     chosen = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
                          F.col(text_col).alias("text"))
@@ -173,7 +172,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: s
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plan = mixture.value
-        for batch in batches:
+        for batch in (rows for whole in batches for rows in even_slices(whole, 5, BATCH_BYTES)):
             rows, out, codes = [], [], []
             names_, starts_, ids_ = (batch.column(i).to_pylist() for i in (2, 3, 5))
             for row, (name, start, n, ids) in enumerate(zip(names_, starts_, batch.column(4).to_pylist(), ids_)):
