@@ -72,6 +72,14 @@ def test_workers_keep_no_long_words():
     assert tokenizer.words and max(map(len, tokenizer.words)) < 100
 
 
+def test_scoring_remembers_few_words(monkeypatch):
+    monkeypatch.setattr(toxicity, "PLAIN_WORDS", 50)
+    model = toxicity.ToxicityModel(toxicity.CharacterModel({}), {"awful": 2.0})
+    texts = [" ".join(f"{a}{b}{c}" for c in "abcdefgh") for a, b in product("klmnopqr", repeat=2)]
+    assert {model.evidence(text) for text in texts} == {0.0} and model.evidence(texts[0] + " awful") == 2.0
+    assert 0 < len(model.plain) < 60
+
+
 def test_pieces_hold_every_token_once(docs, encoded):
     pieces = packing.pack_documents(docs, sequence_tokens=64, window_sequences=4).collect()
     assert sum(p["length"] for p in pieces) == sum(len(ids) for _, _, ids in encoded)

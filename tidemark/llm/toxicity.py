@@ -39,6 +39,8 @@ MODEL_LETTERS = 128
 RARE = "*"
 #: Words a worker remembers before it starts afresh.
 CACHE_WORDS = 1_000_000
+#: Words that tell nothing, which workers remember from task to task.
+PLAIN_WORDS = 250_000
 #: Lengths of the word beginnings that count as features, so that inflected forms share evidence.
 STEMS = (4, 5, 6)
 #: Features seen in fewer labelled documents aren't considered.
@@ -173,7 +175,7 @@ class ToxicityModel:
     def telling_words(self, text: str | None) -> dict[str, float]:
         """The words in a text that speak for toxicity, with their log-odds."""
         text, found = (text or "").lower(), {}
-        if len(self.plain) > CACHE_WORDS:
+        if len(self.plain) > PLAIN_WORDS:
             self.plain.clear()
         for token in set(text.split()).difference(self.plain):
             word = self.restorer.word(token)
